@@ -101,20 +101,21 @@ HISTORY_COLUMNS = ["task_id", "title", "description", "assignee_id", "priority",
 
 
 def task_history(tasks: DataFrame, transitions: DataFrame, board_columns: DataFrame,
-                 ordered: bool = True) -> DataFrame:
+                 ordered: bool = True, extra_columns: tuple = ()) -> DataFrame:
     """Every task with a due date, open or finished, with defaults and cycle days."""
     milestones = task_milestones(transitions, board_columns).drop("last_changed_at")
     out = (with_defaults(tasks.filter(F.col("due_date").isNotNull()))
            .join(milestones, "task_id", "left")
            .withColumn("cycle_days", dates.whole_days("started_at", "finished_at"))
-           .select(*HISTORY_COLUMNS))
+           .select(*HISTORY_COLUMNS, *extra_columns))
     return out.orderBy("task_id") if ordered else out
 
 
 def finished_history(tasks: DataFrame, transitions: DataFrame,
                      board_columns: DataFrame) -> DataFrame:
     """Finished tasks of the history with ``is_late`` and ``delay_days``."""
-    return (task_history(tasks, transitions, board_columns, ordered=False)
+    return (task_history(tasks, transitions, board_columns, ordered=False,
+                         extra_columns=("project_id",))
             .filter(F.col("finished_at").isNotNull())
             .withColumns({
                 "is_late": dates.finished_late("finished_at", "due_date"),
