@@ -1,0 +1,44 @@
+"""Assembling model inputs into Spark ML feature vectors.
+
+The extended layout is nine base columns followed by a sparse one-hot of the
+assignee slot.  The one-hot is a fitted ``OneHotEncoderModel`` whose size is
+the slot count; assignees without a slot map to the extra "invalid" category
+that ``dropLast`` removes, so they encode as all zeros.  The whole assembly
+is a ``PipelineModel`` and is saved with the model bundle.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boardlens.operators.encoding import BASE_FEATURES
+
+SLOT_INDEX = "_slot_index"
+SLOT_VECTOR = "_slot_vector"
+FEATURES = "features"
+
+
+def slot_index(n_slots: int) -> F.Column:
+    """Slot as a double, with the out-of-range index ``n_slots`` for 'no slot'."""
+    return F.coalesce(F.col("slot"), F.lit(n_slots)).cast("double")
+
+
+def fit_extended_assembler(spark: SparkSession, n_slots: int) -> PipelineModel:
+    """Fitted one-hot (size ``n_slots``) followed by the vector assembler."""
+    meta = {"ml_attr": {"type": "nominal", "num_vals": max(n_slots, 1), "name": SLOT_INDEX}}
+    seed = spark.createDataFrame([(0.0,)], f"{SLOT_INDEX} double").select(
+        F.col(SLOT_INDEX).alias(SLOT_INDEX, metadata=meta))
+    encoder = OneHotEncoder(inputCols=[SLOT_INDEX], outputCols=[SLOT_VECTOR], dropLast=True,
+                            handleInvalid="keep").fit(seed)
+    assembler = VectorAssembler(inputCols=BASE_FEATURES + [SLOT_VECTOR], outputCol=FEATURES,
+                                handleInvalid="keep")
+    return PipelineModel(stages=[encoder, assembler])
+
+
+def assemble(assembler: PipelineModel, encoded: DataFrame, n_slots: int) -> DataFrame:
+    """Adds the ``features`` vector to rows holding the base columns and ``slot``."""
+    return assembler.transform(encoded.withColumn(SLOT_INDEX, slot_index(n_slots))).drop(
+        SLOT_INDEX, SLOT_VECTOR)

@@ -33,7 +33,7 @@ def terminal_columns(board_columns: DataFrame) -> DataFrame:
             .drop("_top"))
 
 
-def _terminal_flags(board_columns: DataFrame) -> DataFrame:
+def terminal_flags(board_columns: DataFrame) -> DataFrame:
     return broadcast_if_small(
         terminal_columns(board_columns)
         .select(F.col("column_id").alias("to_column_id"), F.lit(True).alias("_terminal")))
@@ -47,7 +47,7 @@ def task_milestones(transitions: DataFrame, board_columns: DataFrame) -> DataFra
     because both are minima.  Also returns ``last_changed_at``.
     """
     moves = (transitions.select("task_id", "to_column_id", "changed_at")
-             .join(_terminal_flags(board_columns), "to_column_id", "left"))
+             .join(terminal_flags(board_columns), "to_column_id", "left"))
     return moves.groupBy("task_id").agg(
         F.min("changed_at").alias("started_at"),
         F.min(F.when(F.col("_terminal"), F.col("changed_at"))).alias("finished_at"),
@@ -61,7 +61,7 @@ def task_start_times(transitions: DataFrame) -> DataFrame:
 
 def task_finish_times(transitions: DataFrame, board_columns: DataFrame) -> DataFrame:
     """First arrival of each task in a terminal column of any project."""
-    terminal = _terminal_flags(board_columns).select("to_column_id")
+    terminal = terminal_flags(board_columns).select("to_column_id")
     return (transitions.select("task_id", "to_column_id", "changed_at")
             .join(terminal, "to_column_id", "left_semi")
             .groupBy("task_id").agg(F.min("changed_at").alias("finished_at")))
