@@ -90,3 +90,32 @@ def test_baseline_training_and_scoring(spark, small_dir):
     assert 0.0 <= row["f1_late"] <= 1.0
     scored = models.score_baseline_requests(spark, small_dir)
     assert scored.filter(~F.col("suggestion").isin("subir_prioridad", "revisar", "ok")).isEmpty()
+
+
+def test_request_streams_equal_batch_scoring_with_retries(spark, small_dir):
+    import tempfile
+
+    from boardlens.streaming import requests as request_streams
+
+    work = tempfile.mkdtemp(prefix="request-stream-")
+    for name in ("risk_requests", "plan_requests"):
+        rows = read_table(spark, small_dir, name)
+        odd = F.pmod(F.col("request_id"), F.lit(2)) == 1
+        rows.filter(odd).coalesce(1).write.parquet(f"{work}/{name}/part=0")
+        rows.filter(~odd).coalesce(1).write.parquet(f"{work}/{name}/part=1")
+        # Retries: the same requests arriving again in a later file.
+        rows.filter(odd).coalesce(1).write.parquet(f"{work}/{name}/part=2")
+    out = f"{work}/out"
+    request_streams.start_request_streams(spark, small_dir, f"{work}/risk_requests",
+                                          f"{work}/plan_requests", out)
+    got = request_streams.stored_scores(spark, out)
+    want = (request_streams._as_scores(models.score_baseline_requests(spark, small_dir), "risk")
+            .unionByName(request_streams._as_scores(
+                models.score_extended_requests(spark, small_dir), "plan")))
+    assert got.count() == want.count()
+    # Network outputs may differ in the last bits with the size of the scored batch.
+    got, want = [df.withColumn("risk", F.round("risk", 9))
+                 .withColumn("effort_days", F.round("effort_days", 9)) for df in (got, want)]
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    rejected = spark.read.parquet(f"{out}/quarantine")
+    assert rejected.filter(F.col("reason").isNull()).isEmpty()
