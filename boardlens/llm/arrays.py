@@ -9,7 +9,7 @@ import pyarrow as pa
 
 # Upper bound on the text handled at once inside a task.  It bounds memory only;
 # a single longer text still forms a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

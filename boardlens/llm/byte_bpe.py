@@ -42,8 +42,8 @@ LATIN_PATTERN = (rf" ?[{_LETTERS}]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^{_SPACES}{
 BEYOND_LATIN = rf"[^\x00-\x1b\x20-\x7f{_LETTERS}]"
 
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 32, 64, 128])
-CELLS = 1_000_000          # matrix cells handled at once
-KEPT_PIECES = 400_000      # distinct pieces a task remembers before it starts afresh
+CELLS = 500_000            # matrix cells handled at once
+KEPT_PIECES = 200_000      # distinct pieces a task remembers before it starts afresh
 NO_PAIR = np.int32(2**31 - 1)
 _FREE = np.uint64(2**64 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
