@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -221,7 +222,7 @@ class ByteBpe:
 
         def encode(texts: pa.Array) -> pa.Array:
             texts = texts.fill_null("")
-            sizes = np.asarray(pa.compute.binary_length(texts), np.int64)
+            sizes = np.asarray(pc.binary_length(texts), np.int64)
             values, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for first, last in row_slices(np.concatenate([[0], np.cumsum(sizes)])):
                 pieces = [split(t) for t in texts[first:last].to_pylist()]
@@ -236,7 +237,7 @@ class ByteBpe:
         """Bytes of every list of token ids; null gives no bytes."""
         lists = ids.fill_null([])
         tokens = np.asarray(lists.flatten(), np.int64)
-        counts = np.asarray(pa.compute.list_value_length(lists), np.int64)
+        counts = np.asarray(pc.list_value_length(lists), np.int64)
         sizes = self.token_lengths[tokens]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])]
         out = np.empty(int(ends[-1]), np.uint8)

@@ -5,10 +5,10 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import byte_bpe
+from boardlens.llm import byte_bpe, exact_copies, language_id, source_mix
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -26,3 +26,34 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(tokens.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def text_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of equal texts: which document stays, and the group's size, for every document."""
+    return exact_copies.copy_groups(read(spark, base_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def bucket(key: str, n: int) -> Column:
+    """Number from 0 to n - 1 that splits rows into folds by their key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % n, F.lit(-1))
+
+
+def language_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every text; a fifth of the documents teaches nothing."""
+    docs = read(spark, base_dir, "documents")
+    held_out = bucket("doc_id", 5) == 0
+    model = language_id.learn(docs.filter(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language_id.language(spark, model, "text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"),
+                        F.col("found.score").alias("score"))
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a corpus mixed to target weights takes."""
+    sized = read(spark, base_dir, "documents").select(
+        "doc_id", "source", source_mix.word_count("text").alias("size")).checkpoint()
+    planned = source_mix.assign(sized, source_mix.plan_mix(sized))
+    return planned.select("doc_id", "size", "mix.source_size", "mix.target",
+                          (F.col("size") * F.size("mix.shards")).alias("taken"))
