@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import byte_bpe, exact_copies, language_id, source_mix
+from boardlens.llm import byte_bpe, exact_copies, language_id, source_mix, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -57,3 +57,14 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     planned = source_mix.assign(sized, source_mix.plan_mix(sized))
     return planned.select("doc_id", "size", "mix.source_size", "mix.target",
                           (F.col("size") * F.size("mix.shards")).alias("taken"))
+
+
+def toxic_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every text; a quarter of the labels teaches nothing."""
+    docs, held_out = read(spark, base_dir, "documents"), bucket("doc_id", 4) == 2
+    grammar = toxicity.learn(docs, read(spark, base_dir, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity.toxicity(spark, grammar, "text").alias("found"))
+    return scored.select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
