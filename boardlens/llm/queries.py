@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import byte_bpe, exact_copies, language_id, source_mix, toxicity
+from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, personal_data, source_mix,
+                           toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -68,3 +69,33 @@ def toxic_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", F.col("found.score").alias("score"),
         (F.col("found.score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences that every text names or whose notices it holds, with their places."""
+    found = licences.scan(read(spark, base_dir, "documents"))
+    places = F.flatten(F.transform("phrases", lambda p: p["places"]))
+    named = F.transform(F.filter("phrases", lambda p: F.size(p["places"]) > 0), lambda p: p["label"])
+    notices = F.coalesce("notices", F.array().cast(
+        "array<struct<label: string, first_word: bigint, share: double>>"))
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    share = F.coalesce(F.array_max(F.transform(notices, lambda x: x["share"])), F.lit(0.0))
+    return found.select(
+        F.col("key").alias("doc_id"), "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"),
+        F.array_max(places).cast("long").alias("last_word"), listed(named).alias("base_labels"),
+        listed(F.concat(named, F.transform(notices, lambda x: x["label"]))).alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(share).alias("score"))
+
+
+def personal_data_in_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of personal data in every text."""
+    found = personal_data.find(read(spark, base_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("fixed", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long")
+              .alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(F.col("key").alias("doc_id"), *counts,
+                        F.sha2(written(F.col("fixed")), 256).alias("base_sha256"),
+                        written(F.concat("fixed", "discovered")).alias("spans"))
