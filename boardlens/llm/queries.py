@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, personal_data, source_mix,
-                           toxicity)
+from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, nearest_vectors,
+                           personal_data, source_mix, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -99,3 +99,9 @@ def personal_data_in_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(F.col("key").alias("doc_id"), *counts,
                         F.sha2(written(F.col("fixed")), 256).alias("base_sha256"),
                         written(F.concat("fixed", "discovered")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one."""
+    rows = read(spark, base_dir, "embeddings")
+    return nearest_vectors.nearest(rows, rows.filter("vec_id % 100 = 0"))

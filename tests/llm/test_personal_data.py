@@ -5,9 +5,9 @@ All addresses, numbers and keys here are made up for the test.
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from boardlens.llm import personal_data
 
@@ -55,7 +55,9 @@ def test_fixed_forms(spark):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.text("a1.@+-( 2\né", max_size=60), min_size=1, max_size=30))
 def test_fixed_forms_on_any_text(spark, texts):
-    check(spark, texts)
+    rows = (spark.createDataFrame([(t,) for t in texts], "text string")
+            .select(personal_data.fixed_forms(F.col("text")).alias("fixed")).collect())
+    assert sorted([tuple(s) for s in r.fixed] for r in rows) == sorted(map(plain_search, texts))
 
 
 def test_names_are_learned(spark):
