@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, nearest_vectors,
-                           personal_data, source_mix, toxicity)
+from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, near_copies,
+                           nearest_vectors, personal_data, source_mix, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -105,3 +105,9 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth one."""
     rows = read(spark, base_dir, "embeddings")
     return nearest_vectors.nearest(rows, rows.filter("vec_id % 100 = 0"))
+
+
+def near_copies_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of near copies of every document, and the one that stays."""
+    return near_copies.near_copy_groups(read(spark, base_dir, "documents")).select(
+        "doc_id", "group_id", "group_size", "kept")
