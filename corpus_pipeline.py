@@ -15,6 +15,10 @@ from boardlens.llm import stages
 from boardlens.session import scratch_path
 
 STAGES = [
+    ("drop toxic documents", stages.drop_toxic),
+    ("drop exact copies", stages.drop_copies),
+    ("drop near copies", stages.drop_near_copies),
+    ("mix sources to target weights", stages.mix_sources),
     ("encode as byte-level tokens", stages.encode_tokens),
 ]
 
