@@ -49,3 +49,40 @@ def list_array(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa
     offsets = np.zeros(len(lengths) + 1, np.int32)
     np.cumsum(lengths, out=offsets[1:])
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+
+
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+HASH_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scrambles 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
+def word_spans(data: np.ndarray, starts: np.ndarray, word_bytes: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of the words of back-to-back texts; ``word_bytes`` tells word bytes."""
+    inside = word_bytes[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[starts] = True
+    after = np.concatenate([[False], inside[:-1]])[:len(data)] & ~edge[:-1]
+    before = np.concatenate([inside[1:], [False]])[:len(data)] & ~edge[1:]
+    return np.flatnonzero(inside & ~after), np.flatnonzero(inside & ~before) + 1
+
+
+def span_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of every span, alike wherever these stand."""
+    # A span's hash is a difference of running sums, moved back to position 0.
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * powers(HASH_BASE, len(data)),
+              out=sums[1:])
+    return mixed((sums[ends] - sums[begins]) * powers(HASH_INVERSE, len(data) + 1)[begins])

@@ -28,7 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardlens.llm.arrays import row_slices, text_bytes
+from boardlens.llm.arrays import (HASH_BASE, HASH_INVERSE, mixed, row_slices, span_hashes, text_bytes,
+                                  word_spans)
 from boardlens.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -43,36 +44,12 @@ LIKELY = 0.62                # estimated similarity of a candidate, five deviati
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
 _WORD_BYTES = np.array([chr(b).isdigit() or chr(b).islower() or b >= 128 for b in range(128)]
                        + [True] * 128)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Scrambles 64-bit numbers."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def powers(base: np.uint64, n: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[:1] = 1
-    return np.multiply.accumulate(steps)
 
 
 def shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every shingle of lower-case texts given as bytes."""
-    inside = _WORD_BYTES[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[starts] = True
-    after = np.concatenate([[False], inside[:-1]]) & ~edge[:-1]
-    begins = np.flatnonzero(inside & ~after)
-    ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
-    # A word's hash is a difference of running sums, moved back to position 0.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mixed(data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)),
-              out=sums[1:])
-    words = mixed((sums[ends] - sums[begins]) * powers(_INVERSE, len(data))[begins])
+    begins, ends = word_spans(data, starts, _WORD_BYTES)
+    words = span_hashes(data, begins, ends)
     text = np.searchsorted(starts, begins, side="right") - 1
     count = np.bincount(text, minlength=len(starts) - 1)
     place = np.arange(len(words)) - (np.cumsum(count) - count)[text]
@@ -81,7 +58,7 @@ def shingles(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     padded = np.append(words, np.zeros(SHINGLE, np.uint64))
     for k in range(SHINGLE):
         there = place + k < count[text]
-        hashes = np.where(there, hashes * _BASE + padded[k:k + len(words)], hashes)
+        hashes = np.where(there, hashes * HASH_BASE + padded[k:k + len(words)], hashes)
     return text[first], mixed(hashes[first])
 
 
@@ -113,13 +90,13 @@ def signatures(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -
             value, bound = np.zeros(len(reach)), limit / total[text[reach]]
             rate = COMPONENTS * (high - low)
             while len(reach):
-                seed = mixed(seed + _BASE)
+                seed = mixed(seed + HASH_BASE)
                 value = value - np.log((seed >> np.uint64(11)).astype(float) * 2.0**-53
                                        + 2.0**-54) / rate
                 live = value <= bound
                 reach, low, high, seed, value, bound, rate = (
                     x[live] for x in (reach, low, high, seed, value, bound, rate))
-                draw = mixed(seed ^ _INVERSE)
+                draw = mixed(seed ^ HASH_INVERSE)
                 struck = (draw % np.uint64(COMPONENTS)).astype(np.int64)
                 height = low + (draw >> np.uint64(32)).astype(float) * 2.0**-32 * (high - low)
                 counts = height < weight[reach]
@@ -142,7 +119,7 @@ def sign(texts: pa.Array) -> pa.Array:
         codes = mixed(found.view(np.uint64))
         keys = np.zeros((last - first, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(BAND_ROWS):
-            keys = mixed(keys * _BASE + codes[:, k::BAND_ROWS])
+            keys = mixed(keys * HASH_BASE + codes[:, k::BAND_ROWS])
         some = np.isfinite(found[:, 0])
         bands += [row if ok else [] for row, ok in zip(keys.view(np.int64).tolist(), some)]
         sketches += [row.tobytes() for row in (codes & np.uint64(255)).astype(np.uint8)]

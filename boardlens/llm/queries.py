@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, near_copies,
-                           nearest_vectors, personal_data, source_mix, toxicity)
+                           nearest_vectors, personal_data, source_mix, text_probability, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -111,3 +111,14 @@ def near_copies_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group of near copies of every document, and the one that stays."""
     return near_copies.near_copy_groups(read(spark, base_dir, "documents")).select(
         "doc_id", "group_id", "group_size", "kept")
+
+
+def probability_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every text; a tenth of the documents teaches nothing."""
+    fold = bucket("doc_id", 10)
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", (fold == 0).alias("held_out"))
+    model = text_probability.learn(docs.select(
+        "text", F.when(F.col("held_out"), 0).when(fold == 1, 2).otherwise(1).alias("part")))
+    return text_probability.score_texts(docs, model).select(
+        "doc.doc_id", "doc.held_out", "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
