@@ -22,7 +22,7 @@ def _col(c) -> Column:
 
 def whole_days(start, end) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    return (micros_between(start, end) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
 def calendar_day_diff(end, start) -> Column:
@@ -31,7 +31,9 @@ def calendar_day_diff(end, start) -> Column:
 
 
 def micros_between(start, end) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds between two wall-clock times, whatever the session's time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def fractional_days(start, end) -> Column:

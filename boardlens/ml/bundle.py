@@ -54,15 +54,17 @@ class ExtendedBundle:
         self.slots.write.mode("overwrite").parquet(f"{path}/slots")
         write_json(spark, {"feature_names": self.feature_names, "n_slots": self.n_slots,
                            "n_forests": len(self.classifier.forests),
+                           "calibrated": self.classifier.calibrated,
                            "sigmoids": self.classifier.sigmoids}, f"{path}/manifest")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ExtendedBundle":
         manifest = read_json(spark, f"{path}/manifest")
-        forests = [RandomForestClassificationModel.load(f"{path}/classifier/forest_{k}")
+        forests = [RandomForestClassificationModel.read().session(spark).load(
+            f"{path}/classifier/forest_{k}")
                    for k in range(manifest["n_forests"])]
         classifier = CalibratedForest(forests, [tuple(s) for s in manifest["sigmoids"]])
-        return cls(PipelineModel.load(f"{path}/assembler"), classifier,
+        return cls(PipelineModel.read().session(spark).load(f"{path}/assembler"), classifier,
                    EffortRegressor.load(spark, f"{path}/regressor"),
                    spark.read.parquet(f"{path}/slots"), manifest["n_slots"],
                    manifest["feature_names"])

@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardlens.operators.sampling import with_class_weights
+from boardlens.operators.sampling import bounded_sample, with_class_weights
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,10 @@ LABEL = "is_late"
 WEIGHT = "_class_weight"
 
 
+class CalibrationError(ValueError):
+    """A fold's scores cannot be calibrated."""
+
+
 @dataclass(frozen=True)
 class ForestParams:
     """Forest settings; the defaults are the service's: 200 trees, unlimited depth."""
@@ -42,6 +46,7 @@ class ForestParams:
     max_bins: int = 32
     feature_subset: str = "sqrt"
     max_memory_mb: int = 512
+    max_rows: int = 500_000  # labelled rows to fit on; above, a sample by task id
 
 
 def forest_estimator(params: ForestParams, suffix: str = "") -> RandomForestClassifier:
@@ -58,6 +63,7 @@ def forest_estimator(params: ForestParams, suffix: str = "") -> RandomForestClas
 def fit_forest(train: DataFrame, params: ForestParams, suffix: str = ""
                ) -> RandomForestClassificationModel:
     """Forest on ``features``/``is_late`` with balanced class weights of ``train``."""
+    train = bounded_sample(train, params.max_rows)
     data = with_class_weights(train.select("features", LABEL), LABEL, WEIGHT)
     data = data.withColumn(LABEL, F.col(LABEL).cast("double"))
     return forest_estimator(params, suffix).fit(data)
@@ -72,6 +78,8 @@ def _fit_sigmoid(scored: DataFrame, p: Column) -> tuple[float, float]:
     counts = {r[LABEL]: r["n"] for r in scored.groupBy(LABEL).agg(F.count("*").alias("n"))
               .collect()}
     n_pos, n_neg = counts.get(1, 0), counts.get(0, 0)
+    if not n_pos + n_neg:
+        raise CalibrationError("a calibration fold holds no rows")
     t_pos, t_neg = (n_pos + 1.0) / (n_pos + 2.0), 1.0 / (n_neg + 2.0)
     target = F.when(F.col(LABEL) == 1, F.lit(t_pos)).otherwise(F.lit(t_neg))
     base = scored.select(F.array(p.cast("double")).alias("_x"), target.alias("_t"))
@@ -136,6 +144,6 @@ def fit_calibrated(train: DataFrame, folds: int, params: ForestParams,
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, folds))) as pool:
             results = list(pool.map(one_fold, range(folds)))
         return CalibratedForest([m for m, _ in results], [s for _, s in results])
-    except Exception as exc:
+    except CalibrationError as exc:
         log.warning("calibration failed (%s); using the plain forest", exc)
         return CalibratedForest([fit_forest(train, params, suffix="_0")])

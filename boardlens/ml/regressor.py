@@ -50,6 +50,7 @@ class RegressorParams:
     local_passes: int = 50
     tol: float = 1e-4
     patience: int = 3
+    shards: int = 8  # parts trained side by side; each must fit in a task's memory
     seed: int = 42
 
 
@@ -97,11 +98,11 @@ def _gradients(w: dict, x, slot, y, alpha: float) -> dict:
         delta = (delta @ w[f"W{i}"].T) * (acts[i - 1] > 0)
     g["W0"] = x.T @ delta + alpha * w["W0"] / n
     g["b0"] = delta.sum(axis=0)
-    emb = alpha * w["E0"] / n
-    has = slot >= 0
-    if emb.shape[0] and has.any():
-        np.add.at(emb, slot[has], delta[has])
-    g["E0"] = emb
+    # Only the slots of these rows move; ``slots`` names them.
+    has = (slot >= 0) & (w["E0"].shape[0] > 0)
+    g["slots"], which = np.unique(slot[has], return_inverse=True)
+    g["E0"] = alpha * w["E0"][g["slots"]] / n
+    np.add.at(g["E0"], which, delta[has])
     return g
 
 
@@ -142,10 +143,11 @@ def _train_partition(batches, state: dict, params: RegressorParams, round_no: in
             g = _gradients(w, x[idx], slot[idx], y[idx], params.alpha)
             t += 1
             for k in w:
-                m[k] = b1 * m[k] + (1 - b1) * g[k]
-                v2[k] = b2 * v2[k] + (1 - b2) * g[k] ** 2
+                at = g["slots"] if k == "E0" else slice(None)
+                m[k][at] = b1 * m[k][at] + (1 - b1) * g[k]
+                v2[k][at] = b2 * v2[k][at] + (1 - b2) * g[k] ** 2
                 step = lr * np.sqrt(1 - b2 ** t) / (1 - b1 ** t)
-                w[k] -= step * m[k] / (np.sqrt(v2[k]) + eps)
+                w[k][at] -= step * m[k][at] / (np.sqrt(v2[k][at]) + eps)
     buf = io.BytesIO()
     arrays = {f"w_{k}": a for k, a in w.items()}
     arrays.update({f"m_{k}": a for k, a in m.items()})
@@ -218,16 +220,18 @@ class EffortRegressor:
 def fit_effort_regressor(spark: SparkSession, train: DataFrame, n_slots: int,
                          params: RegressorParams = RegressorParams(),
                          target: str = "cycle_days") -> EffortRegressor:
-    """Fit on rows holding the base columns, ``slot`` and ``target``.
+    """Fit on rows holding ``task_id``, the base columns, ``slot`` and ``target``.
 
-    The training rows are checkpointed once so that every round reads the
+    Rows are dealt to ``params.shards`` shards by their task id, so the fit does not
+    depend on how the input is partitioned.  The training rows are checkpointed once so that every round reads the
     same, lineage-free data, also after an executor is lost.
     """
-    data = train.select(*[F.col(c).cast("double") for c in BASE_FEATURES],
+    data = train.select("task_id", *[F.col(c).cast("double") for c in BASE_FEATURES],
                         F.coalesce(F.col("slot"), F.lit(-1)).cast("long").alias("_slot"),
                         F.col(target).cast("double").alias("_y"))
     ensure_checkpoint_dir(spark)
-    data = data.checkpoint(eager=True)
+    data = data.repartition(params.shards, "task_id").sortWithinPartitions("task_id")
+    data = data.drop("task_id").checkpoint(eager=True)
     stats = data.agg(*[F.avg(c).alias(f"m_{c}") for c in BASE_FEATURES],
                      *[F.stddev_pop(c).alias(f"s_{c}") for c in BASE_FEATURES],
                      F.avg("_y").alias("my"), F.stddev_pop("_y").alias("sy")).first()

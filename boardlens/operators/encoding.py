@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardlens.functions import rules, text
-from boardlens.operators.joins import broadcast_if_small
 
 NUMERIC_FEATURES = ["points", "estimated_days", "text_length", "user_tasks_count",
                     "user_delay_rate", "user_avg_days_real"]
@@ -63,7 +62,7 @@ def assignee_vocabulary(rows: DataFrame) -> DataFrame:
 def with_slot(df: DataFrame, vocabulary: DataFrame, key: str = "assignee_id") -> DataFrame:
     """Adds ``slot`` (NULL for assignees outside the slot table)."""
     slots = vocabulary.select(F.col("assignee_id").alias(key), "slot")
-    return df.join(broadcast_if_small(slots), key, "left")
+    return df.join(slots, key, "left")
 
 
 def with_encoded_columns(df: DataFrame, unknown: str) -> DataFrame:
@@ -113,12 +112,12 @@ def tfidf_vocabulary(docs: DataFrame, max_terms: int = 4000, key: str = "task_id
 def tfidf_vectors(docs: DataFrame, vocabulary: DataFrame, key: str = "task_id",
                   text_col: str = "text") -> DataFrame:
     """Long-form weights: ``c * idf`` per (document, vocabulary term), L2-normalised."""
-    vocab = broadcast_if_small(vocabulary.select("term", "idf"))
-    raw = (term_counts(docs, key, text_col).join(vocab, "term")
+    # The vocabulary holds the few thousand terms it was limited to.
+    raw = (term_counts(docs, key, text_col)
+           .join(F.broadcast(vocabulary.select("term", "idf")), "term")
            .withColumn("raw", F.col("c") * F.col("idf")))
-    norms = raw.groupBy(key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("_norm"))
-    return (raw.join(norms, key).select(key, "term", (F.col("raw") / F.col("_norm"))
-                                        .alias("weight")))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
+    return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def imputation_medians(rows: DataFrame, columns: list) -> DataFrame:

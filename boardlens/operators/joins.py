@@ -17,6 +17,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     small side and bounded for a large one.  Above the bound the DataFrame is
     returned unchanged and Spark plans a shuffle join (AQE may still convert it
     at runtime from measured sizes).
+
+    Use it for stored tables.  Counting a computed DataFrame would run its whole
+    query an extra time; join such a one plainly.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

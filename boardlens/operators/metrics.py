@@ -77,9 +77,27 @@ def classification_report(scored: DataFrame, label: str = "is_late",
     return wide.select(stack.alias("_r")).select("_r.*")
 
 
+def exact_median(df: DataFrame, column: str, steps: int = 4096) -> float | None:
+    """Median of values from 0 to 1 (mean of the middle two for an even count).
+
+    Counts by equal steps tell where the middle is; only rows of that step are sorted.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).filter("v is not null")
+    step = F.floor(F.col("v") * steps)
+    counts = sorted(tuple(r) for r in values.groupBy(step.alias("step")).count().collect())
+    n, middle = sum(c for _, c in counts), []
+    for rank in {(n - 1) // 2, n // 2} if n else ():
+        for at, count in counts:
+            if rank < count:
+                middle.append(values.filter(step == at).orderBy("v").offset(rank).first()["v"])
+                break
+            rank -= count
+    return sum(middle) / len(middle) if middle else None
+
+
 def risk_summary(scored: DataFrame, risk: str = "risk") -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("n"), F.avg(risk).alias("mean_risk"),
-                      F.median(risk).alias("median_risk"),
+                      F.lit(exact_median(scored, risk)).cast("double").alias("median_risk"),
                       F.stddev_pop(risk).alias("std_risk"))
 
 

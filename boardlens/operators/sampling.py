@@ -3,10 +3,12 @@
 ``randomSplit`` and ``sampleBy`` only give approximate sizes, and ranking rows
 with a window over the label would put each class in one partition.  Instead
 each row gets a seeded hash of its id; rows are ranked within their class by
-(hash bucket, hash, id).  Ranks inside a bucket come from a window partitioned
-by (class, bucket); bucket offsets come from the small table of per-bucket
-counts.  The result depends only on the seed and the ids, never on row order
-or partitioning.
+(hash, id).  A fixed number of buckets, the hash's highest bits, keeps that
+order while it spreads the work: ranks inside a bucket come from a window
+partitioned by (class, bucket), and bucket offsets from the small table of
+per-bucket counts.  The result depends only on the seed and the ids, never on row
+order, partitioning or the size of the table, so rows that come in move only few
+others between the parts.
 """
 
 from __future__ import annotations
@@ -16,9 +18,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardlens.operators.joins import broadcast_if_small
-
-ROWS_PER_BUCKET = 200_000
+BUCKET_BITS = 12
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -46,12 +46,11 @@ def test_quotas(counts: dict, test_share: float) -> dict:
     return quota
 
 
-def rank_within(df: DataFrame, label: str, key: str, seed: int, n_rows: int) -> DataFrame:
+def rank_within(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
     """Adds ``_rank`` (1-based) of each row within its class, in seeded hash order."""
-    buckets = max(1, min(65_536, n_rows // ROWS_PER_BUCKET))
     hashed = df.withColumns({
         "_h": F.xxhash64(F.lit(seed), F.col(key)),
-    }).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    }).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
     sizes = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(
@@ -59,7 +58,8 @@ def rank_within(df: DataFrame, label: str, key: str, seed: int, n_rows: int) ->
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
     local = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", key))
     return (hashed.withColumn("_local", local)
-            .join(broadcast_if_small(offsets), [label, "_b"])
+            # At most 2 ** BUCKET_BITS rows per class.
+            .join(F.broadcast(offsets), [label, "_b"])
             .withColumn("_rank", F.col("_off") + F.col("_local"))
             .drop("_h", "_b", "_off", "_local"))
 
@@ -69,8 +69,7 @@ def stratified_split(df: DataFrame, label: str = "is_late", key: str = "task_id"
     """Adds ``split`` ('train' or 'test') with exactly ceil(share * n) test rows."""
     counts = class_counts(df, label)
     quota = test_quotas(counts, test_share)
-    n = sum(counts.values())
-    ranked = rank_within(df, label, key, seed, n)
+    ranked = rank_within(df, label, key, seed)
     limit = F.lit(0)
     for c, q in quota.items():
         limit = F.when(F.col(label) == F.lit(c), F.lit(q)).otherwise(limit)
@@ -110,3 +109,12 @@ def with_class_weights(df: DataFrame, label: str = "is_late",
     """Every row gets its class's balanced weight (the class table is at most a few rows)."""
     weights = class_weights(df, label).select(label, F.col("weight").alias(weight_col))
     return df.join(F.broadcast(weights), label)
+
+
+def bounded_sample(df: DataFrame, max_rows: int, key: str = "task_id", seed: int = 7) -> DataFrame:
+    """All rows up to about ``max_rows``; of a larger table that many, picked by key."""
+    n = df.count()
+    if n <= max_rows:
+        return df
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) * F.lit(2.0 ** -53)
+    return df.filter(place < max_rows / n)

@@ -2,10 +2,14 @@
 
 Training jobs prepare the extended training table once (features, split and
 calibration folds), checkpoint it to cut its lineage, and fit on the
-training split only; hold-out rows are scored for the reports.  Fitted models
-are kept per Spark application and input folder, so several scoring jobs in
-one application reuse one fit; every job can also save its models to, or load
-them from, a folder on shared storage.
+training split only; hold-out rows are scored for the reports.  A fit is reused
+within an application only while the tables' files and the parameters are the same.
+Training jobs save their models to ``model_dir``; scoring jobs load them from there,
+and fit models of their own only without one.
+
+Hold-out scores are no measure of accuracy on new tasks.  The baseline's days to due
+are counted from the finish, which decides the label, and the extended model's
+assignee statistics include each row's own outcome.
 """
 
 from __future__ import annotations
@@ -38,16 +42,31 @@ from boardlens.sources.board import read_board, read_table
 log = logging.getLogger(__name__)
 
 AS_OF = decisions.DEFAULT_AS_OF
-_CACHE: dict = {}
+MODEL_TABLES = ("tasks", "transitions", "board_columns", "users")
+_FITS: dict = {}
 _LOCK = threading.RLock()
 
 
-def _cached(spark: SparkSession, base_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, base_dir, name)
+def tables_version(spark: SparkSession, base_dir: str) -> tuple:
+    """Files of the tables that models learn from, with their sizes and times."""
+    files = []
+    for name in MODEL_TABLES:
+        meta = read_table(spark, base_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files += [tuple(r) for r in meta.distinct().collect()]
+    return tuple(sorted(files))
+
+
+def _fitted(spark: SparkSession, base_dir: str, name: str, params: tuple, build):
+    """One fit per application, table files and parameters; new data makes a new fit."""
+    key = (spark.sparkContext.applicationId, base_dir, name, params,
+           tables_version(spark, base_dir))
     with _LOCK:
-        if key not in _CACHE:
-            _CACHE[key] = build()
-        return _CACHE[key]
+        if key not in _FITS:
+            for old in [k for k in _FITS if k[:4] == key[:4]]:
+                del _FITS[old]
+            _FITS[key] = build()
+        return _FITS[key]
 
 
 # Extended training table ---------------------------------------------------------------
@@ -88,7 +107,7 @@ def prepare_extended(spark: SparkSession, base_dir: str, min_rows: int = 10) ->
             "task_id", "assignee_id", "is_late", "cycle_days", *BASE_FEATURES, "slot",
             "features", "split", "fold")
         return ExtendedTraining(data.checkpoint(eager=True), vocab, n_slots, folds, assembler)
-    return _cached(spark, base_dir, "extended_training", build)
+    return _fitted(spark, base_dir, "extended_training", (min_rows,), build)
 
 
 def extended_bundle(spark: SparkSession, base_dir: str,
@@ -101,7 +120,19 @@ def extended_bundle(spark: SparkSession, base_dir: str,
         effort = fit_effort_regressor(spark, prep.train, prep.n_slots, regressor)
         return ExtendedBundle(prep.assembler, classifier, effort, prep.vocabulary, prep.n_slots,
                               feature_names(prep.n_slots))
-    return _cached(spark, base_dir, "extended_bundle", build)
+    return _fitted(spark, base_dir, "extended_bundle", (forest, regressor), build)
+
+
+def scoring_bundle(spark: SparkSession, base_dir: str, model_dir: str | None) -> ExtendedBundle:
+    """The bundle saved in ``model_dir``, or one fitted on the folder's tables."""
+    return ExtendedBundle.load(spark, model_dir) if model_dir else extended_bundle(spark, base_dir)
+
+
+def scoring_baseline(spark: SparkSession, base_dir: str, model_dir: str | None) -> PipelineModel:
+    """The baseline saved in ``model_dir``, or one fitted on the folder's tables."""
+    if model_dir:
+        return PipelineModel.read().session(spark).load(model_dir)
+    return baseline_model(spark, base_dir)[0]
 
 
 def _save_path(spark: SparkSession, model_dir: str | None, name: str) -> str:
@@ -113,7 +144,8 @@ def _save_path(spark: SparkSession, model_dir: str | None, name: str) -> str:
 def train_forest(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Weighted random forest on the training split, scored on the hold-out rows."""
     prep = prepare_extended(spark, base_dir)
-    model = _cached(spark, base_dir, "plain_forest", lambda: fit_forest(prep.train, ForestParams()))
+    model = _fitted(spark, base_dir, "plain_forest", (),
+                    lambda: fit_forest(prep.train, ForestParams()))
     model.write().overwrite().save(_save_path(spark, model_dir, "forest"))
     scored = model.transform(prep.test).withColumn("risk", late_probability(model))
     return scored.select("task_id", "is_late", "risk",
@@ -204,7 +236,7 @@ def baseline_model(spark: SparkSession, base_dir: str, params: BaselineParams =
         split = sampling.stratified_split(rows).checkpoint(eager=True)
         model = fit_baseline(split.filter(F.col("split") == "train"), params)
         return model, split, counts
-    return _cached(spark, base_dir, "baseline_model", build)
+    return _fitted(spark, base_dir, "baseline_model", (params,), build)
 
 
 def train_baseline_model(spark: SparkSession, base_dir: str,
@@ -224,9 +256,10 @@ def train_baseline_model(spark: SparkSession, base_dir: str,
 
 # Scoring -------------------------------------------------------------------------------
 
-def score_baseline_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_baseline_requests(spark: SparkSession, base_dir: str,
+                            model_dir: str | None = None) -> DataFrame:
     """Baseline risk and suggestion for every risk request."""
-    model, _, _ = baseline_model(spark, base_dir)
+    model = scoring_baseline(spark, base_dir, model_dir)
     requests = validate_risk_requests(read_table(spark, base_dir, "risk_requests"))
     return decisions.baseline_action(baseline_risk(model, requests))
 
@@ -242,10 +275,11 @@ def score_plan_requests(spark: SparkSession, bundle: ExtendedBundle, accepted: D
     return own, cand_scores
 
 
-def candidate_scores(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def candidate_scores(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
+                     model_dir: str | None = None) -> DataFrame:
     """Each valid plan request re-scored once per candidate assignee."""
     b = read_board(spark, base_dir)
-    bundle = extended_bundle(spark, base_dir)
+    bundle = scoring_bundle(spark, base_dir, model_dir)
     accepted, _ = validate_plan_requests(read_table(spark, base_dir, "plan_requests"))
     _, cands = score_plan_requests(spark, bundle, accepted, live_stats_table(b), as_of)
     return cands.select("request_id", "pos", "candidate_id", "risk", "effort_days",
@@ -254,18 +288,22 @@ def candidate_scores(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF)
 
 
 def score_extended_requests(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
-                            output_dir: str | None = None) -> DataFrame:
+                            output_dir: str | None = None,
+                            model_dir: str | None = None) -> DataFrame:
     """Risk, effort, due date and action of every valid plan request, with reassignment.
 
     Rejected requests go to ``output_dir/quarantine``; nested responses to
     ``output_dir/responses``.
     """
     b = read_board(spark, base_dir)
-    bundle = extended_bundle(spark, base_dir)
+    bundle = scoring_bundle(spark, base_dir, model_dir)
     accepted, rejected = validate_plan_requests(read_table(spark, base_dir, "plan_requests"))
     output_dir = output_dir or scratch_path(spark, "extended_scores")
     write_quarantine(rejected, f"{output_dir}/quarantine")
-    own, cands = score_plan_requests(spark, bundle, accepted, live_stats_table(b), as_of)
+    ensure_checkpoint_dir(spark)
+    # Scored once; the responses and the result both read these.
+    own, cands = (df.checkpoint() for df in score_plan_requests(
+        spark, bundle, accepted, live_stats_table(b).checkpoint(), as_of))
     return extended_decisions(own, cands, as_of, f"{output_dir}/responses")
 
 
@@ -285,10 +323,11 @@ def extended_decisions(own: DataFrame, cands: DataFrame, as_of: dt.date,
         rules.reassign_to("_best_risk", "risk", "_best").alias("recommend_reassign_to"))
 
 
-def score_open_tasks(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def score_open_tasks(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
+                     model_dir: str | None = None) -> DataFrame:
     """Late risk, effort, due date and action of every unfinished task."""
     b = read_board(spark, base_dir)
-    bundle = extended_bundle(spark, base_dir)
+    bundle = scoring_bundle(spark, base_dir, model_dir)
     finished = lc.task_finish_times(b.transitions, b.board_columns)
     open_tasks = b.tasks.join(finished, "task_id", "left_anti")
     scored = bundle.score(spark, table_inputs(open_tasks, live_stats_table(b), bundle.slots))
@@ -298,10 +337,10 @@ def score_open_tasks(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF)
                          rules.extended_suggestion("risk").alias("suggestion"))
 
 
-def diagnose_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+def diagnose_tasks(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Actual lateness beside the classifier's risk for every task, low risks flagged."""
     b = read_board(spark, base_dir)
-    bundle = extended_bundle(spark, base_dir)
+    bundle = scoring_bundle(spark, base_dir, model_dir)
     finished = lc.task_finish_times(b.transitions, b.board_columns)
     inputs = table_inputs(b.tasks, live_stats_table(b), bundle.slots, unknown="media")
     scored = bundle.classifier.risk(assemble(bundle.assembler, inputs, bundle.n_slots))
@@ -322,7 +361,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str, model_dir: str | None =
     bundle.save(spark, f"{path}/extended")
 
     other = spark.newSession()
-    baseline2 = PipelineModel.load(f"{path}/baseline")
+    baseline2 = PipelineModel.read().session(other).load(f"{path}/baseline")
     bundle2 = ExtendedBundle.load(other, f"{path}/extended")
 
     risk_req = validate_risk_requests(read_table(spark, base_dir, "risk_requests"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boardlens.operators import lifecycle as lc
-from boardlens.operators import profiles, reports
+from boardlens.operators import flow, profiles, reports
 from boardlens.plans.lifecycle import HISTORY_CTE, MILESTONES_CTE
 from boardlens.sources.board import read_board
 
@@ -205,3 +205,56 @@ def board_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the eight board integrity checks."""
     b = read_board(spark, base_dir)
     return reports.board_integrity_report(b.tasks, b.transitions, b.board_columns, b.users)
+
+
+STAYS_CTE = """moves AS (
+    SELECT DISTINCT task_id, to_column_id AS column_id, changed_at
+    FROM transitions WHERE task_id IN (SELECT task_id FROM tasks)
+),
+entries AS (
+    SELECT * FROM moves
+    QUALIFY lag(column_id) OVER (PARTITION BY task_id ORDER BY changed_at, column_id)
+        IS DISTINCT FROM column_id
+),
+stays AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY task_id ORDER BY changed_at, column_id)
+        AS left_at
+    FROM entries
+)"""
+
+CUMULATIVE_FLOW_SQL = "WITH " + STAYS_CTE + """,
+events AS (
+    SELECT column_id, CAST(changed_at AS DATE) AS day, 1 AS entered, 0 AS exited FROM stays
+    UNION ALL
+    SELECT column_id, CAST(left_at AS DATE), 0, 1 FROM stays WHERE left_at IS NOT NULL
+),
+daily AS (
+    SELECT column_id, day, sum(entered) AS entered, sum(exited) AS exited
+    FROM events GROUP BY column_id, day
+)
+SELECT project_id, column_id, day, CAST(entered AS BIGINT) AS entered,
+       CAST(exited AS BIGINT) AS exited,
+       CAST(sum(entered - exited) OVER (PARTITION BY column_id ORDER BY day) AS BIGINT)
+           AS tasks_at_end
+FROM daily JOIN board_columns USING (column_id)"""
+
+COLUMN_DWELL_REPORT_SQL = "WITH " + STAYS_CTE + """,
+timed AS (
+    SELECT *, (epoch_us(left_at) - epoch_us(changed_at)) / 3600e6 AS hours FROM stays
+)
+SELECT column_id, any_value(c.project_id) AS project_id, count(s.left_at) AS ended_stays,
+       avg(s.hours) AS avg_hours, median(s.hours) AS median_hours,
+       count(s.task_id) - count(s.left_at) AS tasks_now
+FROM board_columns c LEFT JOIN timed s USING (column_id) GROUP BY column_id"""
+
+
+def cumulative_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tasks entering, leaving and standing in each board column, day by day."""
+    b = read_board(spark, base_dir)
+    return flow.cumulative_flow(flow.column_stays(b.tasks, b.transitions), b.board_columns)
+
+
+def column_dwell_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long tasks stay in each board column, and how many stand there now."""
+    b = read_board(spark, base_dir)
+    return flow.column_dwell_report(flow.column_stays(b.tasks, b.transitions), b.board_columns)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from boardlens.functions import text
 from boardlens.operators import encoding, features, profiles, reports, sampling
 from boardlens.operators import lifecycle as lc
-from boardlens.operators.joins import broadcast_if_small
 from boardlens.operators.requests import validate_plan_requests
 from boardlens.plans.lifecycle import HISTORY_CTE, LABELLED_TASKS_SQL, MILESTONES_CTE
 from boardlens.sources.board import Board, read_board, read_table
@@ -38,27 +37,33 @@ def live_stats_table(b: Board) -> DataFrame:
 def extended_inputs(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Training rows with training statistics, base features and slot."""
     stats = profiles.assignee_training_stats(rows)
-    with_stats = rows.join(broadcast_if_small(stats), "assignee_id", "left")
+    with_stats = rows.join(stats, "assignee_id", "left")
     return encoding.with_slot(encoding.with_encoded_columns(with_stats, "zeros"), vocabulary)
 
 
+# Names under which task tables carry the assignee.
+ASSIGNEE_NAMES = ("assignee_id", "asignado_a", "asignado_id")
+
+
 def table_inputs(tasks: DataFrame, live_stats: DataFrame, vocabulary: DataFrame,
                  unknown: str = "zeros") -> DataFrame:
     """Model-aligned base features and slot for every task of a task table.
 
     The task table may be loosely typed: missing text columns count as
-    empty, a NULL or missing assignee is -1, and points that are NULL,
-    unparseable, NaN or infinite are 0.
+    empty, the assignee may come under any of ``ASSIGNEE_NAMES``, a NULL,
+    missing or unreadable one is -1, and points that are NULL, unparseable, NaN or
+    infinite are 0.
     """
     cols = set(tasks.columns)
     title = F.col("title") if "title" in cols else F.lit(None).cast("string")
     description = F.col("description") if "description" in cols else F.lit(None).cast("string")
-    assignee = F.col("assignee_id") if "assignee_id" in cols else F.lit(None)
+    named = [c for c in ASSIGNEE_NAMES if c in cols]
+    assignee = F.coalesce(*[F.expr(f"try_cast({c} AS bigint)") for c in named], F.lit(-1))
     priority = F.col("priority") if "priority" in cols else F.lit(None).cast("string")
     points = F.col("points") if "points" in cols else F.lit(None)
     prepared = tasks.select(
         "task_id",
-        F.coalesce(assignee.cast("bigint"), F.lit(-1).cast("bigint")).alias("assignee_id"),
+        assignee.cast("bigint").alias("assignee_id"),
         priority.alias("priority"),
         encoding.sanitize(F.expr("try_cast(points AS double)") if "points" in cols
                           else points).alias("points"),
@@ -125,6 +130,17 @@ LABEL_DISTRIBUTION_SQL = "WITH " + TRAINING_CTE + """
 SELECT is_late, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 FROM training GROUP BY is_late"""
 
+ASSIGNEE_STATS_AT_START_SQL = "WITH " + TRAINING_CTE + """,
+timed AS (
+    SELECT t.*, h.started_at, h.finished_at FROM training t JOIN history h USING (task_id)
+)
+SELECT t.task_id, any_value(t.assignee_id) AS assignee_id, count(p.task_id) AS user_tasks_count,
+       coalesce(avg(CAST(p.is_late AS DOUBLE)), 0) AS user_delay_rate,
+       coalesce(avg(p.cycle_days), 0) AS user_avg_days_real
+FROM timed t LEFT JOIN timed p
+    ON p.assignee_id = t.assignee_id AND p.finished_at < t.started_at AND p.task_id <> t.task_id
+GROUP BY t.task_id"""
+
 PRIORITY_INDICATORS_SQL = "WITH " + TRAINING_CTE + """
 SELECT task_id,
        CASE WHEN priority = 'Alta' THEN 1.0 ELSE 0.0 END AS priority_alta,
@@ -243,6 +259,14 @@ def assignee_training_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.assignee_training_stats(training_table(read_board(spark, base_dir)))
 
 
+def assignee_stats_at_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assignee history as it was known when each training task started."""
+    b = read_board(spark, base_dir)
+    completed = lc.completed_tasks(b.tasks, b.transitions, b.board_columns)
+    times = completed.select("task_id", "started_at", "finished_at")
+    return profiles.assignee_stats_at_start(features.training_rows(completed).join(times, "task_id"))
+
+
 def assignee_live_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scoring-time per-assignee statistics over all finished tasks."""
     return live_stats_table(read_board(spark, base_dir))

@@ -56,11 +56,17 @@ def _as_scores(df: DataFrame, kind: str) -> DataFrame:
 
 def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, plan_path: str,
                           out_dir: str, files_per_batch: int = 1,
-                          available_now: bool = True, timeout_s: float | None = None) -> list:
-    """Start both scoring streams; with ``available_now`` they stop when caught up."""
+                          available_now: bool = True, timeout_s: float | None = None,
+                          model_dir: str | None = None) -> list:
+    """Start both scoring streams; with ``available_now`` they stop when caught up.
+
+    ``model_dir`` holds saved models as ``baseline`` and ``extended``; without it they
+    are fitted first.
+    """
     ensure_checkpoint_dir(spark)
-    baseline, _, _ = models.baseline_model(spark, base_dir)
-    bundle = models.extended_bundle(spark, base_dir)
+    saved = (lambda name: f"{model_dir}/{name}") if model_dir else (lambda name: None)
+    baseline = models.scoring_baseline(spark, base_dir, saved("baseline"))
+    bundle = models.scoring_bundle(spark, base_dir, saved("extended"))
 
     def score_risk(batch: DataFrame, batch_id: int) -> None:
         scored = decisions.baseline_action(baseline_risk(baseline, validate_risk_requests(batch)))
@@ -70,7 +76,8 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
         session = batch.sparkSession
         accepted, rejected = validate_plan_requests(batch)
         write_quarantine(rejected, f"{out_dir}/quarantine/_batch={batch_id}")
-        live = live_stats_table(read_board(session, base_dir))
+        # Computed once per batch, for the requests and their candidates alike.
+        live = live_stats_table(read_board(session, base_dir)).checkpoint()
         own, cands = models.score_plan_requests(session, bundle, accepted, live)
         scored = models.extended_decisions(own, cands, models.AS_OF, None)
         keyed_log.write_batch(_as_scores(scored, "plan"), f"{out_dir}/scores/plan", batch_id)
@@ -97,9 +104,10 @@ def stored_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_request_stream(spark: SparkSession, base_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
+                         out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Scores of every risk and plan request that has arrived, one row per kind and id."""
     out_dir = out_dir or scratch_path(spark, "request_scores")
     start_request_streams(spark, base_dir, table_path(base_dir, "risk_requests"),
-                          table_path(base_dir, "plan_requests"), out_dir)
+                          table_path(base_dir, "plan_requests"), out_dir,
+                          model_dir=model_dir)
     return stored_scores(spark, out_dir)

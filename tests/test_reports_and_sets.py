@@ -20,6 +20,9 @@ CASES = [
      rjobs.DIAGNOSE_ASSIGNEE_HISTORY_SQL),
     ("cycle_days_percentiles", rjobs.cycle_days_percentiles, rjobs.CYCLE_DAYS_PERCENTILES_SQL),
     ("board_integrity_report", rjobs.board_integrity_report, rjobs.BOARD_INTEGRITY_REPORT_SQL),
+    ("cumulative_flow", rjobs.cumulative_flow, rjobs.CUMULATIVE_FLOW_SQL),
+    ("column_dwell_report", rjobs.column_dwell_report, rjobs.COLUMN_DWELL_REPORT_SQL),
+    ("assignee_stats_at_start", tjobs.assignee_stats_at_start, tjobs.ASSIGNEE_STATS_AT_START_SQL),
     ("training_rows", tjobs.training_rows, tjobs.TRAINING_ROWS_SQL),
     ("assignee_training_stats", tjobs.assignee_training_stats, tjobs.ASSIGNEE_TRAINING_STATS_SQL),
     ("assignee_live_stats", tjobs.assignee_live_stats, tjobs.ASSIGNEE_LIVE_STATS_SQL),
