@@ -113,13 +113,19 @@ def count_spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 class Spelling:
     """Estimates of every cell, and the mixture weights by how often a context was seen."""
 
-    def __init__(self, cells: np.ndarray, counts: np.ndarray):
-        table = np.zeros(_SIZES.sum())
+    def __init__(self, cells: np.ndarray, counts: np.ndarray, weights: np.ndarray | None = None):
+        self.used = cells.astype(np.int32), counts.astype(np.int64)
+        table = np.zeros(_SIZES.sum(), np.float32)
         table[cells] = counts
-        self.seen = table.reshape(-1, 256).sum(axis=1).astype(np.float32)
+        self.seen = table.reshape(-1, 256).sum(axis=1)
         with np.errstate(invalid="ignore"):
-            self.share = (table.reshape(-1, 256) / self.seen[:, None]).astype(np.float32).ravel()
-        self.weights = np.full((32, len(CONTEXTS) + 1), 1 / (len(CONTEXTS) + 1))
+            self.share = (table.reshape(-1, 256) / self.seen[:, None]).ravel()
+        even = np.full((32, len(CONTEXTS) + 1), 1 / (len(CONTEXTS) + 1))
+        self.weights = even if weights is None else weights
+
+    def __reduce__(self):
+        # Few cells are in use; only these travel.
+        return Spelling, (*self.used, self.weights)
 
     def estimates(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each model's probability (uniform first), and the frequency class of the context."""
@@ -209,10 +215,8 @@ def learn(texts: DataFrame) -> TextModel:
     models = len(CONTEXTS) + 1
     weights = mixture_weights(held_out.mapInArrow(judge_spelling, "code long, n double"), models,
                               32, ROUGH)
-    drafted = Spelling(at, cells["fit"].to_numpy())
-    final = Spelling(at, cells["both"].to_numpy())
-    drafted.weights = final.weights = weights
-    drafted, final = map(spark.sparkContext.broadcast, (drafted, final))
+    drafted, final = (spark.sparkContext.broadcast(Spelling(at, cells[c].to_numpy(), weights))
+                      for c in ("fit", "both"))
 
     def spelled(by):
         return F.pow(F.lit(10.0), F.arrow_udf(lambda w: pa.array(by.value.log10(w)), "double")("word"))
