@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from boardlens.ml.regressor import RegressorParams, fit_effort_regressor
 from boardlens.operators.requests import validate_plan_requests
 from boardlens.plans import models
 from boardlens.sources.board import read_table
@@ -53,7 +54,7 @@ def test_roundtrip_keeps_scores_and_layout(spark, small_dir):
     assert set(rows) == {"baseline", "extended_risk", "extended_effort"}
     for r in rows.values():
         assert r["n_scored"] > 0
-        assert r["max_abs_diff"] < 1e-9
+        assert r["max_abs_diff"] < 1e-12
         assert r["layout_equal"]
 
 
@@ -119,3 +120,42 @@ def test_request_streams_equal_batch_scoring_with_retries(spark, small_dir):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     rejected = spark.read.parquet(f"{out}/quarantine")
     assert rejected.filter(F.col("reason").isNull()).isEmpty()
+
+
+def test_extended_models_beat_trivial_predictors(spark, mid_dir):
+    row = models.train_extended_models(spark, mid_dir).first()
+    prep = models.prepare_extended(spark, mid_dir)
+    late = row["test_late"] / row["n_test"]
+    assert min(row["test_late"], row["n_test"] - row["test_late"]) >= 100
+    assert row["auc"] >= 0.6
+    assert abs(row["mean_risk"] - late) <= 0.05
+    mean = prep.train.agg(F.avg("cycle_days")).first()[0]
+    trivial = prep.test.agg(F.avg(F.abs(F.col("cycle_days") - F.lit(mean)))).first()[0]
+    assert row["mae_days"] < trivial
+
+
+def test_scoring_loads_saved_models_and_new_data_is_fitted(spark, small_dir, tmp_path):
+    base, saved = tmp_path / "board", str(tmp_path / "model")
+    for name in (*models.MODEL_TABLES, "risk_requests"):
+        table = read_table(spark, small_dir, name)
+        table.write.parquet(str(base / f"{name}.parquet"))
+    base = str(base)
+    first = models.train_baseline_model(spark, base, saved).first()
+    before = {r.request_id: r.risk for r in
+              models.score_baseline_requests(spark, base, model_dir=saved).collect()}
+    kept = read_table(spark, small_dir, "tasks").filter("task_id % 3 = 0")
+    kept.write.mode("overwrite").parquet(f"{base}/tasks.parquet")
+    spark.catalog.refreshByPath(f"{base}/tasks.parquet")
+    after = {r.request_id: r.risk for r in
+             models.score_baseline_requests(spark, base, model_dir=saved).collect()}
+    assert before == after
+    assert models.train_baseline_model(spark, base).first()["n_rows"] < first["n_rows"]
+
+
+def test_regressor_does_not_depend_on_partitions(spark, small_dir):
+    prep = models.prepare_extended(spark, small_dir)
+    params = RegressorParams(max_passes=20, local_passes=10)
+    one, two = (fit_effort_regressor(spark, prep.train.repartition(n), prep.n_slots, params)
+                for n in (1, 7))
+    for name in one.weights:
+        assert abs(one.weights[name] - two.weights[name]).max(initial=0) < 1e-9
