@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -115,26 +116,31 @@ class Spelling:
 
     def __init__(self, cells: np.ndarray, counts: np.ndarray, weights: np.ndarray | None = None):
         self.used = cells.astype(np.int32), counts.astype(np.int64)
-        table = np.zeros(_SIZES.sum(), np.float32)
-        table[cells] = counts
-        self.seen = table.reshape(-1, 256).sum(axis=1)
-        with np.errstate(invalid="ignore"):
-            self.share = (table.reshape(-1, 256) / self.seen[:, None]).ravel()
         even = np.full((32, len(CONTEXTS) + 1), 1 / (len(CONTEXTS) + 1))
         self.weights = even if weights is None else weights
 
-    def __reduce__(self):
-        # Few cells are in use; only these travel.
-        return Spelling, (*self.used, self.weights)
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """Share of each byte after its context, and how often the context was seen.
+
+        Only tasks lay these out in full; the cells in use are what travels.
+        """
+        table = np.zeros(_SIZES.sum(), np.float32)
+        table[self.used[0]] = self.used[1]
+        seen = table.reshape(-1, 256).sum(axis=1)
+        with np.errstate(invalid="ignore"):
+            table.reshape(-1, 256)[:] /= seen[:, None]
+        return table, seen
 
     def estimates(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each model's probability (uniform first), and the frequency class of the context."""
+        shares, seen = self.tables
         found = np.empty((len(CONTEXTS) + 1, cells.shape[1]))
         found[0] = 1 / 256
         for i, of_context in enumerate(cells):     # an unseen context leaves it to the shorter one
-            share = self.share[of_context]
+            share = shares[of_context]
             found[i + 1] = np.where(np.isnan(share), found[i], share)
-        return found, np.log2(1 + self.seen[cells[-1] // 256]).astype(int)
+        return found, np.log2(1 + seen[cells[-1] // 256]).astype(int)
 
     def log10(self, words: pa.Array) -> np.ndarray:
         """Log probability of each word's bytes and closing mark."""
