@@ -66,6 +66,21 @@ def test_groups(spark, monkeypatch, block):
         assert {r.doc_id for r in kept.collect()} == set(groups)
 
 
+def test_links_inside_a_crowd_of_related_texts(spark, monkeypatch):
+    """Forms that are filled in differently are no copies, but some came again with corrections."""
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 8)
+    rng = random.Random(4)
+    form, texts = [f"f{i}" for i in range(182)], []
+    for i in range(150):
+        filled = form + [f"w{rng.randrange(9000)}" for _ in range(28)]
+        corrected = [f"c{i}" if at in (20, 70, 120, 190) else w for at, w in enumerate(filled)]
+        texts += [" ".join(filled), " ".join(corrected)][:1 + i % 2]
+    rng.shuffle(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(df).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected_groups(texts)
+
+
 def test_similarity_is_exact():
     texts = corpus(2)
     right = texts[1:] + texts[:1]
