@@ -75,7 +75,8 @@ def merge_history(spark: SparkSession, tasks: DataFrame, moves_path: str,
     changes = changed_rows(history_rows(tasks, milestones), stored).persist()
     n = changes.count()
     if n:
-        keyed_log.write_batch(changes, history_path, keyed_log.last_batch(spark, history_path) + 1)
+        keyed_log.write_batch(changes, history_path,
+                              keyed_log.last_batch(spark, history_path) + 1, ["task_id"])
     changes.unpersist()
     return n
 

@@ -95,7 +95,7 @@ def start_milestone_stream(spark: SparkSession, moves_path: str, board_columns:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("task_id", "started_at", "finished_at").persist()
-        keyed_log.write_batch(changed, table_path_out, batch_id)
+        keyed_log.write_batch(changed, table_path_out, batch_id, ["task_id"])
         if stats_path is not None and tasks is not None:
             session = batch.sparkSession
             touched = (tasks.select("task_id", "assignee_id")
@@ -106,7 +106,7 @@ def start_milestone_stream(spark: SparkSession, moves_path: str, board_columns:
             stored = keyed_log.current(session, table_path_out, ["task_id"], MILESTONE_SCHEMA)
             stats = profiles.assignee_live_stats(
                 owned, stored.join(owned.select("task_id"), "task_id", "left_semi"))
-            keyed_log.write_batch(stats, stats_path, batch_id)
+            keyed_log.write_batch(stats, stats_path, batch_id, ["assignee_id"])
         changed.unpersist()
 
     builder = updates.writeStream.outputMode("update").foreachBatch(upsert)

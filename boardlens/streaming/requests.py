@@ -70,7 +70,8 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
 
     def score_risk(batch: DataFrame, batch_id: int) -> None:
         scored = decisions.baseline_action(baseline_risk(baseline, validate_risk_requests(batch)))
-        keyed_log.write_batch(_as_scores(scored, "risk"), f"{out_dir}/scores/risk", batch_id)
+        keyed_log.write_batch(_as_scores(scored, "risk"), f"{out_dir}/scores/risk", batch_id,
+                              KEYS)
 
     def score_plan(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -80,7 +81,8 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
         live = live_stats_table(read_board(session, base_dir)).checkpoint()
         own, cands = models.score_plan_requests(session, bundle, accepted, live)
         scored = models.extended_decisions(own, cands, models.AS_OF, None)
-        keyed_log.write_batch(_as_scores(scored, "plan"), f"{out_dir}/scores/plan", batch_id)
+        keyed_log.write_batch(_as_scores(scored, "plan"), f"{out_dir}/scores/plan", batch_id,
+                              KEYS)
 
     queries = []
     for name, path, fn in (("risk_requests", risk_path, score_risk),

@@ -43,6 +43,28 @@ def _same(a, b):
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def test_keyed_log_reads_no_batch_before_its_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(keyed_log, "SNAPSHOT_EVERY", 3)
+    path = f"{tempfile.mkdtemp(prefix='log-')}/table"
+    kind = "id long, value string"
+    batch = lambda n: spark.createDataFrame([(0, f"v{n}"), (n, "new"), (None, f"n{n}")], kind)
+    want = {}
+    for n in range(8):
+        keyed_log.write_batch(batch(n), path, n, ["id"])
+        if n in (3, 4):    # replayed, with other rows than before
+            keyed_log.write_batch(batch(n).replace("new", "again"), path, n, ["id"])
+        want |= {0: f"v{n}", None: f"n{n}"} | ({n: "again" if n in (3, 4) else "new"} if n else {})
+    assert keyed_log.last_snapshot(spark, path) == 5
+    # What is written to a covered batch is not read.
+    keyed_log.write_batch(spark.createDataFrame([(99, "unread")], kind), path, 1, ["id"])
+    got = keyed_log.current(spark, path, ["id"], batch(0).schema)
+    assert {r.id: r.value for r in got.collect()} == want
+    # An unfinished snapshot does not count.
+    batch(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{path}/_snapshots/7")
+    assert keyed_log.last_snapshot(spark, path) == 5
+
+
 def test_milestone_stream_restart_late_and_repeated_moves(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-ms-")
     src = f"{work}/moves"
