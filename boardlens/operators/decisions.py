@@ -40,6 +40,17 @@ def suggest_due_date(scored: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
         F.lit(as_of), "effort_days").alias("suggested_due_date"))
 
 
+def experienced_people(finished: DataFrame, users: DataFrame, count: int) -> DataFrame:
+    """``candidates`` of each project: the people with most finished tasks there, most first."""
+    done = (finished.groupBy("project_id", "assignee_id").agg(F.count(F.lit(1)).alias("done"))
+            .join(users.select(F.col("user_id").alias("assignee_id")), "assignee_id", "left_semi"))
+    order = Window.partitionBy("project_id").orderBy(F.desc("done"), "assignee_id")
+    return (done.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count)
+            .groupBy("project_id")
+            .agg(F.array_sort(F.collect_list(F.struct("place", "assignee_id"))).alias("listed"))
+            .select("project_id", F.col("listed.assignee_id").alias("candidates")))
+
+
 def candidate_rows(requests: DataFrame, key: str = "request_id") -> DataFrame:
     """(key, pos, candidate_id) for every listed candidate; repeats kept, in list order."""
     return requests.select(key, F.posexplode("candidates").alias("pos", "candidate_id")).withColumn(

@@ -27,6 +27,12 @@ def plan_rejection_reason(df: DataFrame) -> DataFrame:
                          .when(F.col("points").isNull(), "missing_points"))
 
 
+def rejected_plan_requests(requests: DataFrame) -> DataFrame:
+    """Requests that lack priority or points, one row each: id, arrival and reason."""
+    return one_per_request(plan_rejection_reason(requests).filter(F.col("reason").isNotNull())
+                           .select("request_id", "received_at", "reason"))
+
+
 def validate_plan_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns (accepted, rejected) plan requests.
 
@@ -36,8 +42,7 @@ def validate_plan_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``reason``.  Both are one row per request.
     """
     checked = plan_rejection_reason(requests)
-    rejected = one_per_request(checked.filter(F.col("reason").isNotNull())
-                               .select("request_id", "reason"))
+    rejected = rejected_plan_requests(requests).drop("received_at")
     accepted = (checked.filter(F.col("reason").isNull())
                 .withColumns({
                     "assignee_id": F.coalesce("assignee_id", F.lit(-1).cast("bigint")),

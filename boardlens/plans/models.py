@@ -337,6 +337,38 @@ def score_open_tasks(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF,
                          rules.extended_suggestion("risk").alias("suggestion"))
 
 
+def reassignment_plan(spark: SparkSession, base_dir: str, candidates: int = 10,
+                      model_dir: str | None = None) -> DataFrame:
+    """For every unfinished task, whether someone experienced in its project would carry a
+    clearly lower risk of delay."""
+    b = read_board(spark, base_dir)
+    bundle = scoring_bundle(spark, base_dir, model_dir)
+    ensure_checkpoint_dir(spark)
+    live = live_stats_table(b).checkpoint()
+    finished = lc.task_finish_times(b.transitions, b.board_columns).select("task_id").checkpoint()
+    people = decisions.experienced_people(
+        b.tasks.join(finished, "task_id", "left_semi"), b.users, candidates)
+    open_tasks = (b.tasks.join(finished, "task_id", "left_anti")
+                  .join(people, "project_id", "left").checkpoint())
+
+    def scored(tasks: DataFrame) -> DataFrame:
+        return bundle.score(spark, table_inputs(tasks, live, bundle.slots))
+
+    tried = scored(open_tasks.withColumn("assignee_id", F.explode("candidates"))).select(
+        "task_id", F.col("assignee_id").alias("candidate"), "risk", "effort_days")
+    place = F.array_position("candidates", F.col("candidate"))
+    best = (tried.join(open_tasks.select("task_id", "candidates"), "task_id").groupBy("task_id")
+            .agg(F.min(F.struct("risk", "effort_days", place.alias("place"), "candidate"))
+                 .alias("best")))
+    return (open_tasks.select("task_id", "assignee_id", "candidates")
+            .join(scored(open_tasks).select("task_id", "risk"), "task_id")
+            .join(best, "task_id", "left")
+            .select("task_id", "assignee_id", "risk", "candidates",
+                    F.col("best.risk").alias("best_risk"),
+                    rules.reassign_to("best.risk", "risk", "best.candidate")
+                    .alias("recommend_reassign_to")))
+
+
 def diagnose_tasks(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Actual lateness beside the classifier's risk for every task, low risks flagged."""
     b = read_board(spark, base_dir)

@@ -7,8 +7,8 @@ requests are read from the board as it stands when each micro-batch runs.
 
 Each micro-batch writes its scores as one batch of a keyed log per request
 kind, so a retried request or a replayed micro-batch overwrites rather than
-adds a row.  Rejected plan requests are written with their reason to a
-quarantine folder of the same micro-batch.
+adds a row.  Rejected plan requests are kept with their reason in a keyed log of
+their own, which a stream without models can fill too.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from boardlens.ml.baseline import baseline_risk
 from boardlens.operators import decisions
-from boardlens.operators.requests import validate_plan_requests, validate_risk_requests
+from boardlens.operators.requests import (rejected_plan_requests, validate_plan_requests,
+                                          validate_risk_requests)
 from boardlens.plans import models
-from boardlens.plans.requests import write_quarantine
 from boardlens.plans.training_sets import live_stats_table
 from boardlens.session import ensure_checkpoint_dir, scratch_path
 from boardlens.sources import schemas
@@ -38,6 +38,16 @@ SCORE_SCHEMA = T.StructType([
     T.StructField("recommend_reassign_to", T.LongType()),
 ])
 KEYS = ["kind", "request_id"]
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("reason", T.StringType()),
+])
+
+QUARANTINED_REQUESTS_SQL = """
+SELECT DISTINCT request_id, received_at,
+       CASE WHEN priority IS NULL THEN 'missing_priority' ELSE 'missing_points' END AS reason
+FROM plan_requests WHERE priority IS NULL OR points IS NULL"""
 
 
 def _request_stream(spark: SparkSession, path: str, name: str,
@@ -54,6 +64,15 @@ def _as_scores(df: DataFrame, kind: str) -> DataFrame:
                      *[c.cast(SCORE_SCHEMA[n].dataType).alias(n) for n, c in cols.items()])
 
 
+def quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Keep the batch's rejected plan requests."""
+    keyed_log.write_batch(rejected_plan_requests(batch), path, batch_id, ["request_id"])
+
+
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    return keyed_log.current(spark, path, ["request_id"], QUARANTINE_SCHEMA)
+
+
 def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, plan_path: str,
                           out_dir: str, files_per_batch: int = 1,
                           available_now: bool = True, timeout_s: float | None = None,
@@ -75,8 +94,8 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
 
     def score_plan(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        accepted, rejected = validate_plan_requests(batch)
-        write_quarantine(rejected, f"{out_dir}/quarantine/_batch={batch_id}")
+        accepted, _ = validate_plan_requests(batch)
+        quarantine(batch, batch_id, f"{out_dir}/quarantine")
         # Computed once per batch, for the requests and their candidates alike.
         live = live_stats_table(read_board(session, base_dir)).checkpoint()
         own, cands = models.score_plan_requests(session, bundle, accepted, live)
@@ -113,3 +132,20 @@ def score_request_stream(spark: SparkSession, base_dir: str,
                           table_path(base_dir, "plan_requests"), out_dir,
                           model_dir=model_dir)
     return stored_scores(spark, out_dir)
+
+
+def score_request_stream_quarantine(spark: SparkSession, base_dir: str,
+                                    out_dir: str | None = None,
+                                    requests_path: str | None = None) -> DataFrame:
+    """Plan requests that cannot be scored, with the reason, for callers to mend and resend.
+
+    A run takes what has arrived since the last one on the same ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "request_quarantine")
+    source = requests_path or table_path(base_dir, "plan_requests")
+    query = (_request_stream(spark, source, "plan_requests", 1).writeStream
+             .foreachBatch(lambda batch, n: quarantine(batch, n, f"{out_dir}/quarantine"))
+             .option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return quarantined(spark, f"{out_dir}/quarantine")

@@ -8,10 +8,12 @@ brute-force counts of what the scoring jobs must return.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from boardlens.ml.regressor import RegressorParams, fit_effort_regressor
+from boardlens.operators import lifecycle as lc
 from boardlens.operators.requests import validate_plan_requests
 from boardlens.plans import models
 from boardlens.sources.board import read_table
@@ -85,6 +87,32 @@ def test_open_tasks_and_diagnosis_cover_every_task(spark, small_dir):
     assert open_scores.select("task_id").distinct().count() == open_scores.count()
 
 
+def test_reassignment_plan_follows_its_rules(spark, small_dir):
+    plan = models.reassignment_plan(spark, small_dir).checkpoint()
+    scores = models.score_open_tasks(spark, small_dir).select("task_id", F.col("risk").alias("own"))
+    assert plan.count() == scores.count() == plan.join(scores, "task_id").filter(
+        F.abs(F.col("risk") - F.col("own")) < 1e-9).count()
+    rows = plan.collect()
+    done = Counter()
+    tasks = {r.task_id: r for r in read_table(spark, small_dir, "tasks").collect()}
+    people = {r.user_id for r in read_table(spark, small_dir, "users").collect()}
+    finished = lc.task_finish_times(read_table(spark, small_dir, "transitions"),
+                                    read_table(spark, small_dir, "board_columns")).collect()
+    for task in (tasks[r.task_id] for r in finished if r.task_id in tasks):
+        if task.assignee_id in people:
+            done[task.project_id, task.assignee_id] += 1
+    for r in rows:
+        project = tasks[r.task_id].project_id
+        known = sorted((-n, who) for (where, who), n in done.items() if where == project)
+        assert (r.candidates or []) == [who for _, who in known[:10]]
+        assert (r.best_risk is None) == (r.candidates is None)
+        if r.best_risk is None or not r.best_risk + 0.15 < r.risk:
+            assert r.recommend_reassign_to is None
+        else:
+            assert r.recommend_reassign_to in r.candidates
+            assert r.recommend_reassign_to != r.assignee_id
+
+
 def test_baseline_training_and_scoring(spark, small_dir):
     row = models.train_baseline_model(spark, small_dir).first()
     assert row["n_train"] + row["n_test"] == row["n_rows"]

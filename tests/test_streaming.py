@@ -17,6 +17,8 @@ from boardlens.operators import profiles
 from boardlens.plans.lifecycle import task_history
 from boardlens.sources.board import read_table
 from boardlens.streaming import history, keyed_log, milestones
+from boardlens.streaming import requests as request_streams
+from tests.conftest import assert_same_rows
 
 
 def _split_moves(spark, base_dir, folder, parts=3):
@@ -102,6 +104,19 @@ def test_live_stats_stream_matches_batch(spark, small_dir):
     _same(got, want)
 
 
+def test_quarantine_over_a_restart_with_retries(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    rows = read_table(spark, small_dir, "plan_requests")
+    half = F.col("request_id") % 2 == 0
+    run = lambda: request_streams.score_request_stream_quarantine(
+        spark, small_dir, f"{work}/out", f"{work}/requests")
+    rows.filter(half).coalesce(1).write.parquet(f"{work}/requests/part=0")
+    run()
+    rows.filter(~half).union(rows.filter("points IS NULL")).coalesce(1).write.parquet(
+        f"{work}/requests/part=1")
+    assert_same_rows(run(), request_streams.QUARANTINED_REQUESTS_SQL, small_dir)
+
+
 def test_registered_stream_jobs_equal_batch(spark, odd_dir):
     _same(milestones.stream_task_milestones(spark, odd_dir),
           lc.task_milestones(read_table(spark, odd_dir, "transitions"),
