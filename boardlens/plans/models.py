@@ -18,6 +18,7 @@ import datetime as dt
 import logging
 import threading
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -369,6 +370,21 @@ def reassignment_plan(spark: SparkSession, base_dir: str, candidates: int = 10,
                     .alias("recommend_reassign_to")))
 
 
+def score_uploaded_tasks(spark: SparkSession, base_dir: str, uploads: list[DataFrame],
+                         model_dir: str) -> DataFrame:
+    """Late risk and effort of loosely typed task uploads, by the bundle saved in ``model_dir``.
+
+    ``table_inputs`` says what an upload may lack and how unreadable values count.
+    """
+    bundle = ExtendedBundle.load(spark, model_dir)
+    ensure_checkpoint_dir(spark)
+    live = live_stats_table(read_board(spark, base_dir)).checkpoint()
+    inputs = [table_inputs(upload, live, bundle.slots)
+              .withColumn("task_id", F.expr("try_cast(task_id AS bigint)")) for upload in uploads]
+    return bundle.score(spark, reduce(DataFrame.unionByName, inputs)).select(
+        "task_id", "assignee_id", "points", "text_length", "risk", "effort_days")
+
+
 def diagnose_tasks(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Actual lateness beside the classifier's risk for every task, low risks flagged."""
     b = read_board(spark, base_dir)
