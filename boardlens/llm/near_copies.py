@@ -15,6 +15,12 @@ those most like it by signature and every text with the bucket's hub, the one th
 most crowded buckets.  So the number of pairs grows with the texts, not with the square of
 a group.  Candidates are verified on their whole texts, and linked texts form groups.
 
+That leaves the links between groups.  In each crowded bucket the texts outside its largest
+group are therefore compared with all others of the bucket, in cells of a bounded size.  They are
+compared by parities: bit i tells whether the text has an odd number of shingles of class i.  Two
+texts differ in at least as many shingles as bits, which rules out most pairs for certain, forms
+filled in differently among them.  All other pairs of different groups are verified too.
+
 Equal texts are one before all this.  Null counts as the empty text; texts without a word
 are like equal texts only.  Texts shorter than a shingle are one shingle.  Rows that repeat a
 key with the same text share their group.
@@ -40,6 +46,8 @@ SMALL_BUCKET = 8             # texts up to which a bucket gives all its pairs
 BLOCK_ROWS = 1_000           # texts of a crowded bucket compared with each other
 PARTNERS = 3                 # candidates for each text of a block
 LIKELY = 0.62                # estimated similarity of a candidate, five deviations below
+PARITY_WORDS = 32            # 64-bit words of a text's parities
+CELL_ROWS = 8_000            # texts on either side of a cell of comparisons between groups
 
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
 _WORD_BYTES = np.array([chr(b).isdigit() or chr(b).islower() or b >= 128 for b in range(128)]
@@ -108,14 +116,30 @@ def signatures(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -
     return lowest.reshape(n, COMPONENTS)
 
 
+def parities(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """For ``n`` texts, whether the number of shingles in each class is odd, as bits.
+
+    Repeated shingles count as different ones, so differing bits never outnumber the shingles
+    that one of two texts has more often than the other.
+    """
+    nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    code = mixed(np.repeat(item, weight) + nth.astype(np.uint64) * HASH_BASE)
+    bits = np.zeros(n * PARITY_WORDS, np.uint64)
+    place = np.repeat(text, weight) * PARITY_WORDS + (
+        (code >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (code & np.uint64(63)))
+    return bits.reshape(n, PARITY_WORDS)
+
+
 def sign(texts: pa.Array) -> pa.Array:
-    """Band keys and a sketch, one byte per component, of every text."""
+    """Band keys, a sketch of one byte per component, the number of shingles and their
+    parities of every text."""
     data, starts = text_bytes(pc.utf8_lower(texts))
-    bands, sketches = [], []
+    bands, sketches, sizes, odd = [], [], [], []
     for first, last in row_slices(starts):
         part = data[starts[first]:starts[last]]
-        found = signatures(*multisets(*shingles(part, starts[first:last + 1] - starts[first])),
-                           last - first)
+        sets = multisets(*shingles(part, starts[first:last + 1] - starts[first]))
+        found = signatures(*sets, last - first)
         codes = mixed(found.view(np.uint64))
         keys = np.zeros((last - first, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(BAND_ROWS):
@@ -123,9 +147,12 @@ def sign(texts: pa.Array) -> pa.Array:
         some = np.isfinite(found[:, 0])
         bands += [row if ok else [] for row, ok in zip(keys.view(np.int64).tolist(), some)]
         sketches += [row.tobytes() for row in (codes & np.uint64(255)).astype(np.uint8)]
+        sizes += np.bincount(sets[0], sets[2], minlength=last - first).astype(np.int64).tolist()
+        odd += [row.tobytes() for row in parities(*sets, last - first)]
     return pa.StructArray.from_arrays(
-        [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-        ["bands", "sketch"])
+        [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+         pa.array(sizes, pa.int64()), pa.array(odd, pa.binary())],
+        ["bands", "sketch", "size", "odd"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -165,11 +192,41 @@ def pair_up(rows: pa.Table) -> pa.Table:
                      "b": rows["id"].take(pa.array(right, pa.int64()))})
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of text ids worth comparing, from their bands and sketches."""
+def match_up(rows: pa.Table) -> pa.Table:
+    """Pairs of a cell's seeking texts and its other ones that may be links between groups."""
+    odd = np.frombuffer(b"".join(rows["odd"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    label = np.unique(np.array(rows["label"].to_pylist(), object), return_inverse=True)[1]
+    size, seeks = np.asarray(rows["size"]), np.asarray(rows["seeks"])
+    others = np.flatnonzero(~seeks)
+    others = others[np.argsort(size[others], kind="stable")]
+    sizes, odd_others, labels = size[others], odd[others], label[others]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(seeks):
+        # Similar texts have similar sizes and differ in few shingles.
+        a = np.searchsorted(sizes, np.floor(size[i] * SIMILARITY))
+        b = np.searchsorted(sizes, np.ceil(size[i] / SIMILARITY), side="right")
+        differ = np.bitwise_count(odd_others[a:b] ^ odd[i]).sum(axis=1, dtype=np.int64)
+        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[a:b] + size[i]) + 1e-6
+        found = others[a:b][(differ <= most) & (labels[a:b] != label[i])]
+        left.append(np.full(len(found), i))
+        right.append(found)
+    return pa.table({"a": rows["id"].take(pa.array(np.concatenate(left))),
+                     "b": rows["id"].take(pa.array(np.concatenate(right)))})
+
+
+def in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Each text's buckets that hold others too, with their number of texts ``n``."""
     filed = texts.select("id", F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    placed = filed.join(shared, "bucket").checkpoint()
+    return filed.join(shared, "bucket")
+
+
+def candidates(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of text ids worth comparing first, from their buckets and sketches."""
     small = placed.filter(F.col("n") <= SMALL_BUCKET)
     pairs = (small.groupBy("bucket").agg(F.array_sort(F.collect_list("id")).alias("ids"))
              .select("ids", F.posexplode("ids").alias("i", "a"))
@@ -180,13 +237,35 @@ def candidates(texts: DataFrame) -> DataFrame:
     crowded = crowded.join(central, "id")
     hubs = crowded.groupBy("bucket").agg(F.max(F.struct("central", "id")).alias("hub"))
     to_hub = crowded.join(hubs, "bucket").filter("id <> hub.id").select(
-        F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b"))
+        F.col("id").alias("a"), F.col("hub.id").alias("b"))
     block = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("n") / BLOCK_ROWS))
     alike = (crowded.join(texts.select("id", "sketch"), "id").withColumn("block", block)
              .select("bucket", "block", "id", "central", "sketch")
-             .groupBy("bucket", "block").applyInArrow(pair_up, "a binary, b binary")
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    return pairs.union(to_hub).union(alike).distinct()
+             .groupBy("bucket", "block").applyInArrow(pair_up, "a binary, b binary"))
+    return pairs.union(in_order(to_hub.union(alike))).distinct()
+
+
+def candidates_between(placed: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Likely pairs of different groups in crowded buckets; ``labels`` has the linked texts' groups."""
+    crowded = (placed.filter(F.col("n") > SMALL_BUCKET).join(labels, "id", "left")
+               .withColumn("label", F.coalesce("label", "id")))
+    largest = (crowded.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("main"),
+                                      F.sum("size").alias("n"))
+               .select("bucket", F.col("main.label").alias("main"),
+                       (F.col("n") - F.col("main.size")).alias("outside")).filter("outside > 0"))
+    # A grid of cells: its rows are blocks of the bucket, its columns blocks of those outside.
+    blocks = lambda n: F.ceil(F.col(n) / CELL_ROWS)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id", "bucket"), blocks(n))
+    members = crowded.join(largest, "bucket").join(texts.select("id", "size", "odd"), "id")
+    kept = ["bucket", "id", "label", "size", "odd"]
+    cells = (members.select(*kept, F.lit(False).alias("seeks"), own("n").alias("row"),
+                            every("outside").alias("column"))
+             .union(members.filter("label <> main").select(
+                 *kept, F.lit(True), every("n").alias("row"), own("outside"))))
+    return in_order(cells.groupBy("bucket", "row", "column").applyInArrow(
+        match_up, "a binary, b binary")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -211,6 +290,19 @@ def text_id(text: Column | str) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def verified(pairs: DataFrame, whole: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar; only texts of pairs travel, one copy of each."""
+    needed = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+              .join(texts.select("id", F.col("key").alias("of_key")), "id"))
+    bodies = (whole.withColumn("id", text_id("text")).join(needed, "id")
+              .filter(F.col("key").eqNullSafe(F.col("of_key"))).select("id", "text"))
+    left = bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    alike = F.arrow_udf(similarity, "double")("text_a", "text_b")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity"))
+            .filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+
+
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """For each row its group of near copies: the group's smallest key as ``group_id``, the
     number of its rows, and whether the row is the one that stays.
@@ -220,25 +312,21 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     ensure_checkpoint_dir(docs.sparkSession)
     whole = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     signed = whole.select("key", text_id("text").alias("id"), F.arrow_udf(
-        sign, "bands array<bigint>, sketch binary")("text").alias("s")).select(
+        sign, "bands array<bigint>, sketch binary, size bigint, odd binary")("text").alias("s")).select(
         "key", "id", "s.*").checkpoint()
     first = F.row_number().over(Window.partitionBy("id").orderBy("key"))
     texts = signed.withColumn("n", first).filter("n = 1").drop("n").checkpoint()
-    pairs = candidates(texts).checkpoint()
-
-    # Only texts of pairs travel, one copy of each.
-    needed = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-              .join(texts.select("id", "key"), "id"))
-    bodies = (whole.withColumn("id", text_id("text"))
-              .join(needed.withColumnRenamed("key", "of_key"), "id")
-              .filter(F.col("key").eqNullSafe(F.col("of_key"))).select("id", "text"))
-    left = bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    alike = F.arrow_udf(similarity, "double")("text_a", "text_b")
-    links = (pairs.join(left, "a").join(right, "b").select("a", "b", alike.alias("similarity"))
-             .filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
-
-    labelled = signed.select("key", "id").join(components(links), "id", "left").withColumn(
+    placed = shared_buckets(texts).checkpoint()
+    pairs = candidates(placed, texts).checkpoint()
+    links = verified(pairs, whole, texts).checkpoint()
+    labels = components(links)
+    between = (candidates_between(placed, texts, labels).join(pairs, ["a", "b"], "left_anti")
+               .checkpoint())
+    more = verified(between, whole, texts).checkpoint()
+    if not more.isEmpty():
+        labels = components(links.union(more))
+
+    labelled = signed.select("key", "id").join(labels, "id", "left").withColumn(
         "label", F.coalesce("label", "id"))
     groups = labelled.groupBy("label").agg(F.min("key").alias("group_id"),
                                            F.count(F.lit(1)).alias("group_size"))

@@ -81,6 +81,31 @@ def test_links_inside_a_crowd_of_related_texts(spark, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == expected_groups(texts)
 
 
+def test_each_copy_is_found_among_hundreds_of_lookalikes(spark, monkeypatch):
+    """Pages of one template are 0.79 alike and no copies; a corrected page is 0.82 like its own."""
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 20)
+    rng = random.Random(6)
+    template, texts = [f"t{i}" for i in range(186)], {}
+    for i in range(400):
+        page = template + [f"w{rng.randrange(90_000)}" for _ in range(24)]
+        texts[i] = " ".join(page)
+        if i < 100:
+            texts[1000 + i] = " ".join(f"c{i}" if at in (190, 195, 200, 205) else w
+                                       for at, w in enumerate(page))
+    assert jaccard(texts[0], texts[1]) < near_copies.SIMILARITY < jaccard(texts[0], texts[1000])
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r.doc_id: r.group_id for r in near_copies.near_copy_groups(df).collect()}
+    assert rows == {i: i % 1000 for i in texts}
+
+
+def test_parities_never_rule_out_a_link():
+    texts = corpus(4)
+    odd = [int.from_bytes(x, "little") for x in near_copies.sign(pa.array(texts)).field("odd").to_pylist()]
+    for a, b, x, y in zip(texts, texts[1:], odd, odd[1:]):
+        a, b = shingles(a), shingles(b)
+        assert (x ^ y).bit_count() <= sum((a - b).values()) + sum((b - a).values())
+
+
 def test_similarity_is_exact():
     texts = corpus(2)
     right = texts[1:] + texts[:1]
