@@ -1,11 +1,11 @@
 """Toxicity as a weighted finite-state grammar over clauses.
 
 Insulting words come from labelled documents: word stems far more frequent in toxic
-ones.  A word automaton finds them in a text; the clause around each is then read by a
+ones, then whole words shorter than a stem, where no stem explains the label.  A word automaton finds them in a text; the clause around each is then read by a
 transducer that was composed from one for targets ("you", "they"), one for negation and
 one for reported speech.  These raise or lower the weight of an insult or threat by where
 it stands, so an accusation weighs more than a quoted or denied one; a threat word counts
-only with a target in its clause.  The weights' sum and their density in the text give the
+only with a target in its clause, before or after it.  The weights' sum and their density in the text give the
 probability, by a logistic curve fitted to the labelled documents.
 
 Null and empty texts, and those without a match, get the share of toxic labels among
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -40,7 +40,9 @@ LEAST_TOLD = 9.0             # log-likelihood ratio against chance, among some 1
 TARGETS = "you your they them he she people du ihr euch dich sie tu vous toi ils elles ellos usted"
 NEGATIONS = "not never no isn't aren't nicht kein keine nie pas jamais nunca jamás"
 REPORTS = "said says wrote quoted called sagte schrieb disait écrit dijo escribió"
-THREATS = "kill hurt destroy murder töten vernichten tuer détruire matar destruir"
+CONTEXT = frozenset(f"{TARGETS} {NEGATIONS} {REPORTS}".split())
+# Stems, so that inflected forms count too.
+THREATS = tuple("kill hurt destroy murder töt getöt vernicht tuer détrui matar destrui destruy".split())
 
 WORD = re.compile(r"[^\W\d_]+(?:'[a-z]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
@@ -74,17 +76,20 @@ SYMBOLS = ["word", "insult", "threat", "target", "negation", "report"]
 
 
 def clause_grammar() -> Transducer:
-    """Composition of the target, negation and reported-speech transducers."""
-    target = Transducer({(0, "target"): (1, "target", 1.0), (0, "threat"): (0, "word", 1.0),
+    """Composition of the target, negation and reported-speech transducers.
+
+    A threat before any target is written as held: it counts once a target follows.
+    """
+    target = Transducer({(0, "target"): (1, "target", 1.0), (0, "threat"): (0, "held", 1.5),
                          (1, "insult"): (1, "insult", 1.5), (1, "threat"): (1, "threat", 1.5)})
     # A negation reaches over the next two words.
     negation = Transducer({(s, "negation"): (2, "negation", 1.0) for s in range(3)})
     for left in (1, 2):
-        for symbol in ("word", "target", "report", "insult", "threat"):
-            factor = 0.5 if symbol in ("insult", "threat") else 1.0
+        for symbol in ("word", "target", "report", "insult", "threat", "held"):
+            factor = 0.5 if symbol in ("insult", "threat", "held") else 1.0
             negation.arcs[left, symbol] = left - 1, symbol, factor
     reported = Transducer({(0, "report"): (1, "report", 1.0), (1, "insult"): (1, "insult", 0.5),
-                           (1, "threat"): (1, "threat", 0.5)})
+                           (1, "threat"): (1, "threat", 0.5), (1, "held"): (1, "held", 0.5)})
     return target.compose(negation, SYMBOLS).compose(reported, SYMBOLS)
 
 
@@ -99,20 +104,22 @@ class Grammar:
     def matcher(self):
         """A function from a text to its matches: (start, end, weight)."""
         words = {w: kind for kind, listed in (("target", TARGETS), ("negation", NEGATIONS),
-                                              ("report", REPORTS), ("threat", THREATS))
+                                              ("report", REPORTS))
                  for w in listed.split()}
         finder = ahocorasick.Automaton()
-        for stem in [*self.stems, *THREATS.split()]:
+        for stem in [*self.stems, *THREATS]:
             finder.add_word(stem, len(stem))
         if len(finder):
             finder.make_automaton()
         grammar = clause_grammar()
 
         def symbol(word: str) -> tuple[str, float]:
-            for size in range(min(len(word), STEM_LENGTHS[-1]), STEM_LENGTHS[0] - 1, -1):
+            longest = min(len(word), STEM_LENGTHS[-1])
+            # A word shorter than a stem counts as a whole only.
+            for size in range(longest, min(longest, STEM_LENGTHS[0]) - 1, -1):
                 if (weight := self.stems.get(word[:size])) is not None:
                     return "insult", weight
-            return words.get(word, "word"), 1.0
+            return words.get(word, "threat" if word.startswith(THREATS) else "word"), 1.0
 
         def matches(text: str) -> list[tuple[int, int, float]]:
             low, found, done = text.lower(), [], 0
@@ -125,13 +132,19 @@ class Grammar:
                     begin = end.end()
                 stop = CLAUSE_END.search(low, start)
                 done = stop.end() if stop else len(low)
-                state = 0
+                state, held = 0, []
                 for word in WORD.finditer(low, begin, done):
                     kind, weight = symbol(word[0])
                     state, written, factor = grammar.step(state, kind)
+                    match = word.start(), word.end(), weight * factor
                     if written in ("insult", "threat"):
-                        found.append((word.start(), word.end(), weight * factor))
-            return found
+                        found.append(match)
+                    elif written == "held":
+                        held.append(match)
+                    elif written == "target":
+                        found += held
+                        held = []
+            return sorted(found)
 
         return matches
 
@@ -148,13 +161,21 @@ def features(weight: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(weight)), np.log1p(weight), np.log1p(density)], axis=1)
 
 
-def count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other documents of a task each word and word start occurs."""
+def stems_of(words: set[str]) -> set[str]:
+    return {w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)}
+
+
+def short_words(words: set[str]) -> set[str]:
+    return {w for w in words - CONTEXT if len(w) < STEM_LENGTHS[0]}
+
+
+def count_stems(batches: Iterator[pa.RecordBatch], forms: Callable[[set[str]], set[str]]
+                ) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and other documents of a task each of the words' forms occurs."""
     counts = (Counter(), Counter())
     for batch in batches:
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = {w for w in WORD.findall((text or "").lower()) if len(w) >= STEM_LENGTHS[0]}
-            counts[toxic].update({w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)})
+            counts[toxic].update(forms(set(WORD.findall((text or "").lower()))))
     # Only stems seen in a toxic document can be learned; the others are counted for these.
     stems = [*counts[1], *(s for s in counts[0] if s not in counts[1])]
     for first in range(0, len(stems), 50_000):
@@ -191,6 +212,23 @@ def choose_stems(rows: list, n_toxic: int, n_other: int) -> dict[str, float]:
     return chosen
 
 
+def count_labels(sample: DataFrame) -> dict[int, int]:
+    return defaultdict(int, {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()})
+
+
+def telling_stems(sample: DataFrame, forms: Callable[[set[str]], set[str]]) -> dict[str, float]:
+    """Weights of the forms that tell toxic documents of the sample from others."""
+    count = count_labels(sample)
+    if not count[0] or not count[1]:
+        return {}
+    ratio = (F.col("toxic") / count[1]) / ((F.col("other") + 0.5) / count[0])
+    stems = (sample.mapInArrow(lambda batches: count_stems(batches, forms),
+                               "stem string, toxic bigint, other bigint")
+             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+             .filter((F.col("toxic") >= LEAST_TOXIC) & (ratio >= LEAST_RATIO)).collect())
+    return choose_stems(stems, count[1], count[0])
+
+
 def fit_curve(x: np.ndarray, y: np.ndarray) -> list[float]:
     """Logistic regression by Newton steps with a small ridge."""
     beta, ridge = np.zeros(x.shape[1]), 0.1 * np.eye(x.shape[1])
@@ -212,14 +250,12 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     sample = (docs.select(F.col(key).alias("doc_key"), F.col(text).alias("text"))
               .join(F.broadcast(picked), F.col("doc_key") == F.col("label_key"))
               .select("text", F.col("toxic").cast("int")).checkpoint())
-    count = defaultdict(int, {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()})
+    count = count_labels(sample)
     if not count[0] or not count[1]:
         return Grammar({}, base_rate=float(count[1] > 0))
-    ratio = (F.col("toxic") / count[1]) / ((F.col("other") + 0.5) / count[0])
-    stems = (sample.mapInArrow(count_stems, "stem string, toxic bigint, other bigint")
-             .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-             .filter((F.col("toxic") >= LEAST_TOXIC) & (ratio >= LEAST_RATIO)).collect())
-    grammar = Grammar(choose_stems(stems, count[1], count[0]))
+    stems = telling_stems(sample, stems_of)
+    left = sample.filter(_weigh(docs.sparkSession, Grammar(stems))("text")["weight"] == 0)
+    grammar = Grammar(stems | telling_stems(left, short_words))
     seen = sample.select("toxic", _weigh(docs.sparkSession, grammar)("text").alias("m")).select(
         "toxic", "m.weight", "m.length").toPandas()
     hit, toxic = seen["weight"].to_numpy() > 0, seen["toxic"].to_numpy()

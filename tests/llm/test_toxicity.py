@@ -45,6 +45,26 @@ def test_context_changes_the_weight(grammar):
     assert weigh("kill the lights") == 0 < weigh("they kill")
 
 
+def test_threats_count_wherever_the_target_stands(grammar):
+    match = grammar.matcher()
+    found = lambda text: [(text[a:b], w) for a, b, w in match(text)]
+    assert found("I will kill you") == found("you kill") == [("kill", 1.5)]
+    assert found("killing you") == [("killing", 1.5)] and found("they destroyed it") == [("destroyed", 1.5)]
+    assert found("I will not kill you") == [("kill", 0.75)]
+    assert found("kill the lights. you may go") == []
+
+
+def test_short_insults_are_learned_as_whole_words(spark):
+    """The insult is made up for the test."""
+    docs = [(i, f"{CALM[i % 4]} number {i}" + (". you zog" if i % 5 == 0 else "")) for i in range(200)]
+    labels = [(i, int(i % 5 == 0)) for i in range(200)]
+    learned = toxicity.learn(spark.createDataFrame(docs, "doc_id long, text string"),
+                             spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert set(learned.stems) == {"zog"}
+    match = learned.matcher()
+    assert match("a zog") and not match("a zogging")
+
+
 def test_without_labels(spark):
     empty = toxicity.learn(spark.createDataFrame([(1, "x")], "doc_id long, text string"),
                            spark.createDataFrame([], "doc_id long, toxic int"))
