@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import (byte_bpe, exact_copies, language_id, licences, near_copies,
-                           nearest_vectors, personal_data, source_mix, text_probability, toxicity)
+from boardlens.llm import (byte_bpe, decontamination, exact_copies, language_id, licences,
+                           near_copies, nearest_vectors, personal_data, source_mix,
+                           text_probability, toxicity)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -122,3 +123,16 @@ def probability_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return text_probability.score_texts(docs, model).select(
         "doc.doc_id", "doc.held_out", "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every text stand in benchmark passages, and from how many items."""
+    found = decontamination.find_passages(read(spark, base_dir, "documents"),
+                                          read(spark, base_dir, "benchmark"))
+    hit = F.aggregate("passages.spans", F.lit(0).cast("long"),
+                      lambda n, s: n + s["last_word"] - s["first_word"] + 1)
+    return found.select(
+        "doc_id", "passages.n_words", hit.alias("n_hit"),
+        F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.size("passages.spans") > 0).alias("contaminated"))
