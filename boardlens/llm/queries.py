@@ -5,11 +5,13 @@ Every function takes the session and the folder that holds the tables.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.llm import (byte_bpe, decontamination, exact_copies, language_id, licences,
-                           near_copies, nearest_vectors, personal_data, source_mix,
+                           merkle, near_copies, nearest_vectors, personal_data, source_mix,
                            text_probability, toxicity)
 
 
@@ -136,3 +138,18 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("passages.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
         (F.size("passages.spans") > 0).alias("contaminated"))
+
+
+def proven_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof against the manifest of all, which a fifth must fail: their texts
+    are read in lower case after the manifest is made."""
+    docs = read(spark, base_dir, "documents")
+    row = lambda text: merkle.digest("doc_id", "source", "lang", "n_chars", text)
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = docs.withColumn("now", F.when(bucket("doc_id", 5) == 0, row(changed)))
+    proofs = merkle.write_manifest(tampered, row("text"), keep=("now",)).proofs()
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("now", "leaf"), "proof").alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))
