@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from boardlens.llm import (byte_bpe, decontamination, exact_copies, language_id, licences,
                            merkle, near_copies, nearest_vectors, personal_data, source_mix,
-                           text_probability, toxicity)
+                           text_probability, token_alignment, toxicity)
+from boardlens.session import scratch_path
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -153,3 +154,21 @@ def proven_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
         merkle.folded(F.coalesce("now", "leaf"), "proof").alias("folded_root")).withColumn(
             "verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every text, and how usual its links are."""
+    alignment = token_alignment.Alignment(spark, *token_alignment.default_vocabularies())
+    # Texts are encoded once; the corpus-wide counts and the result both read what is stored.
+    path = scratch_path(spark, "aligned")
+    read(spark, base_dir, "documents").select(
+        "doc_id", F.explode(F.array(alignment.align("text"))).alias("found")).select(
+        "doc_id", "found.n_a", "found.n_b", "found.n_groups", F.when(
+            F.col("found.n_groups") > 0, F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
+        "found.links").write.parquet(path)
+    aligned = spark.read.parquet(path)
+    usual = alignment.weigh(alignment.count_links(aligned.select("links")), "links")
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        "groups_sha256", F.explode(F.array(usual)).alias("usual")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "usual.n_best", "usual.count_sum", "groups_sha256")
