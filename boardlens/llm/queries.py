@@ -164,7 +164,7 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     read(spark, base_dir, "documents").select(
         "doc_id", F.explode(F.array(alignment.align("text"))).alias("found")).select(
         "doc_id", "found.n_a", "found.n_b", "found.n_groups", F.when(
-            F.col("found.n_groups") > 0, F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
+            F.col("found.n_groups") > 0, F.col("found.groups_sha256")).otherwise("").alias("groups_sha256"),
         "found.links").write.parquet(path)
     aligned = spark.read.parquet(path)
     usual = alignment.weigh(alignment.count_links(aligned.select("links")), "links")

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from sentencepiece import SentencePieceProcessor
 from boardlens.llm.arrays import list_array, row_slices, spans, text_bytes
 from boardlens.llm.byte_bpe import ByteBpe, read_ranks
 
-STRIDE = 16                  # every so many ends one is sought first, as a start for the others
-_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
+STRIDE = 4                   # every so many ends one is sought first, as a start for the others
+_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
 _RANGES = "array<struct<first: int, last: int>>"
 
 
@@ -94,9 +95,9 @@ class Tokens:
         """Whether each text's tokens give back its bytes; ``text`` is each token's text."""
         length = np.bincount(text, self.sizes[ids], minlength=len(starts) - 1).astype(np.int64)
         same = length == np.diff(starts)
-        ids = ids[same[text]]
-        got = self.data[spans(self.starts[ids], self.sizes[ids])]
-        wrong = np.flatnonzero(got != data[spans(starts[:-1][same], length[same])])
+        if not same.all():
+            ids, data = ids[same[text]], data[spans(starts[:-1][same], length[same])]
+        wrong = np.flatnonzero(self.data[spans(self.starts[ids], self.sizes[ids])] != data)
         same[np.flatnonzero(same)[np.searchsorted(np.cumsum(length[same]), wrong, side="right")]] = False
         return same
 
@@ -120,12 +121,19 @@ class Aligner:
         self.tokens_a = Tokens(tokens)
         self.tokens_b = Tokens([bytes([int(p[3:5], 16)]) if self.b.is_byte(i)
                                 else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
-        self.written = Tokens([f"{i},".encode() for i in range(max(len(tokens), len(pieces)))])
+        # Every id as text with a mark after it, padded with zeros.
+        written = np.char.add(np.arange(max(len(tokens), len(pieces))).astype(bytes), b",")
+        self.written = written.view(np.uint8).reshape(len(written), -1)
 
     def align(self, texts: pa.Array) -> pa.Array:
-        """Numbers of tokens and groups, the groups as ``a1,a2|b1;a3|b2``, and the links' codes."""
+        """Numbers of tokens and groups, the digest of the groups' text, and the links' codes."""
         return in_slices(self._align, texts)
 
+    def groups(self, texts: pa.Array) -> pa.Array:
+        """The groups of each text, such as ``a1,a2|b1;a3|b2``."""
+        return in_slices(lambda part: pa.array([str(g, "ascii") for g in self._groups(part)[0]], pa.string()),
+                         texts)
+
     def overlap(self, texts: pa.Array) -> pa.Array:
         """For each token of the first tokenizer the numbers of the first and last one of the
         second that it shares bytes with."""
@@ -156,37 +164,33 @@ class Aligner:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
 
     def _align(self, texts: pa.Array) -> pa.Array:
-        n, (a, text_a, b, text_b) = len(texts), self._tokens(texts)
+        groups, counts, links = self._groups(texts)
+        return pa.StructArray.from_arrays(
+            [pa.array(n, pa.int64()) for n in counts]
+            + [pa.array([sha256(g).hexdigest() for g in groups], pa.string()),
+               list_array(links, counts[2], pa.int64())],
+            ["n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+    def _groups(self, texts: pa.Array) -> tuple[list[memoryview], list[np.ndarray], np.ndarray]:
+        """Each text's groups as text, its numbers of tokens and groups, and all links' codes."""
+        a, text_a, b, text_b = self._tokens(texts)
         # All texts count their bytes on, so that one search serves them; each text's end is common.
         last_a, last_b = common_ends(np.cumsum(self.tokens_a.sizes[a]), np.cumsum(self.tokens_b.sizes[b]))
-        text, groups = text_a[last_a], self._write(a, last_a, b, last_b)
+        counts = [np.bincount(x, minlength=len(texts)) for x in (text_a, text_b, text_a[last_a])]
         links = a[last_a] * len(self.tokens_b.sizes) + b[last_b]
-        count = lambda rows: np.bincount(rows, minlength=n)
-        ends = np.flatnonzero(np.diff(text, append=-1))
-        closing = groups[1][ends]
-        size = np.zeros(n, np.int64)
-        size[text[ends]] = np.diff(closing, prepend=0) - 1
-        offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-        written = pa.Array.from_buffers(pa.string(), n, [
-            None, pa.py_buffer(offsets), pa.py_buffer(np.delete(groups[0], closing - 1))])
-        return pa.StructArray.from_arrays(
-            [pa.array(count(rows), pa.int64()) for rows in (text_a, text_b, text)]
-            + [written, list_array(links, count(text), pa.int64())],
-            ["n_a", "n_b", "n_groups", "groups", "links"])
 
-    def _write(self, a: np.ndarray, last_a: np.ndarray, b: np.ndarray, last_b: np.ndarray
-               ) -> tuple[np.ndarray, np.ndarray]:
-        """The groups' ids as text, each with a mark after it, and where every group ends."""
         n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
         ids = np.zeros(len(a) + len(b), np.int64)
         ids[np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)] = a
         ids[np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)] = b
-        sizes = self.written.sizes[ids]
-        out, ends = self.written.data[spans(self.written.starts[ids], sizes)], np.cumsum(sizes)
-        closing = np.cumsum(n_a + n_b) - 1
-        out[ends[closing - n_b] - 1] = ord("|")
-        out[ends[closing] - 1] = ord(";")
-        return out, ends[closing]
+        written = self.written[ids]
+        ends = np.concatenate([[0], np.cumsum(np.count_nonzero(written, axis=1))])
+        written = written[written != 0]
+        closing = np.cumsum(n_a + n_b)
+        written[ends[closing - n_b] - 1] = ord("|")
+        written[ends[closing] - 1] = ord(";")
+        bounds, out = ends[np.cumsum(np.append(0, counts[0] + counts[1]))].tolist(), memoryview(written)
+        return [out[x:max(x, y - 1)] for x, y in zip(bounds, bounds[1:])], counts, links
 
 
 class Alignment:
@@ -208,12 +212,17 @@ class Alignment:
             return kept["aligner"]
 
         self._align = F.arrow_udf(lambda texts: aligner().align(texts), _ALIGNED)
+        self._groups = F.arrow_udf(lambda texts: aligner().groups(texts), "string")
         self._overlap = F.arrow_udf(lambda texts: aligner().overlap(texts), _RANGES)
 
     def align(self, text: Column | str) -> Column:
-        """Struct of ``n_a``, ``n_b``, ``n_groups``, ``groups`` as text and the codes of ``links``."""
+        """Struct of ``n_a``, ``n_b``, ``n_groups``, ``groups_sha256`` and the codes of ``links``."""
         return self._align(text)
 
+    def groups(self, text: Column | str) -> Column:
+        """Token ids of each text's groups, as text such as ``a1,a2|b1;a3|b2``."""
+        return self._groups(text)
+
     def overlap(self, text: Column | str) -> Column:
         """For each token of the first tokenizer the range of the second one's that it overlaps."""
         return self._overlap(text)

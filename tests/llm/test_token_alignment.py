@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,13 @@ def written(groups):
 def test_columns(spark, libraries):
     alignment = ta.Alignment(spark, *ta.default_vocabularies())
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id int, text string, links string")
-    aligned = df.select("doc_id", alignment.align("text").alias("s")).select("doc_id", "s.*").cache()
+    aligned = df.select("doc_id", alignment.align("text").alias("s"),
+                        alignment.groups("text").alias("groups")).select("doc_id", "groups", "s.*").cache()
     counts = alignment.count_links(aligned.select("links"))
     rows = aligned.select("*", alignment.weigh(counts, "links").alias("w")).orderBy("doc_id").collect()
     expected = [plain(t, libraries) for t in TEXTS]
     assert [r.groups for r in rows] == [written(g) for g in expected]
+    assert [r.groups_sha256 for r in rows] == [sha256(r.groups.encode()).hexdigest() for r in rows]
     assert not expected[10] and expected[13]
     links = [[(a[-1], b[-1]) for a, b in groups] for groups in expected]
     total, best = Counter(x for row in links for x in row), defaultdict(int)
@@ -106,7 +109,7 @@ def test_empty_table(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(max_size=200), min_size=1, max_size=5))
 def test_any_text(aligner, libraries, texts):
-    assert aligner.align(pa.array(texts)).field("groups").to_pylist() == [
+    assert aligner.groups(pa.array(texts)).to_pylist() == [
         written(plain(t, libraries)) for t in texts]
 
 
