@@ -169,6 +169,6 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     aligned = spark.read.parquet(path)
     usual = alignment.weigh(alignment.count_links(aligned.select("links")), "links")
     return aligned.select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"),
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
         "groups_sha256", F.explode(F.array(usual)).alias("usual")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "usual.n_best", "usual.count_sum", "groups_sha256")

@@ -20,7 +20,7 @@ give back byte for byte.  Repeated rows count as often as they occur.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -30,11 +30,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from boardlens.llm.arrays import list_array, row_slices, spans, text_bytes
+from boardlens.llm.arrays import row_slices, spans, text_bytes
 from boardlens.llm.byte_bpe import ByteBpe, read_ranks
 
 STRIDE = 4                   # every so many ends one is sought first, as a start for the others
-_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
+SLICE_BYTES = 200_000        # text handled at once, so that its arrays stay in the cache
+_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links binary"
 _RANGES = "array<struct<first: int, last: int>>"
 
 
@@ -83,12 +84,15 @@ def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Tokens:
-    """Token ids of several texts back to back, with the bytes that they stand for."""
+    """The bytes that token ids stand for."""
 
-    def __init__(self, vocabulary: list[bytes]):
-        self.sizes = np.array([len(t) for t in vocabulary], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = np.frombuffer(b"".join(vocabulary), np.uint8)
+    def __init__(self, sizes: np.ndarray, data: np.ndarray):
+        self.sizes, self.starts, self.data = sizes, np.cumsum(sizes) - sizes, data
+
+    @classmethod
+    def of(cls, vocabulary: list[bytes]) -> "Tokens":
+        return cls(np.array([len(t) for t in vocabulary], np.int64),
+                   np.frombuffer(b"".join(vocabulary), np.uint8))
 
     def faithful(self, ids: np.ndarray, text: np.ndarray, data: np.ndarray, starts: np.ndarray
                  ) -> np.ndarray:
@@ -102,28 +106,32 @@ class Tokens:
         return same
 
 
+def code_type(n_a: int, n_b: int) -> type:
+    """Smallest number type for the codes of all pairs of tokens."""
+    return np.uint32 if n_a * n_b <= 2**32 else np.uint64
+
+
 def in_slices(do: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     texts = texts.fill_null("")
     _, starts = text_bytes(texts)
-    return pa.concat_arrays([do(texts[a:b]) for a, b in row_slices(starts)] or [do(texts)])
+    return pa.concat_arrays([do(texts[a:b]) for a, b in row_slices(starts, SLICE_BYTES)]
+                            or [do(texts)])
 
 
 class Aligner:
     """Two tokenizers side by side."""
 
-    def __init__(self, ranks: dict[bytes, int], model: bytes):
-        self.encode_a = ByteBpe(ranks).encoder()
+    def __init__(self, bpe: ByteBpe, model: bytes):
+        self.encode_a = bpe.encoder()
         self.b = SentencePieceProcessor(model_proto=model)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.tokens_a = Tokens(tokens)
-        self.tokens_b = Tokens([bytes([int(p[3:5], 16)]) if self.b.is_byte(i)
+        self.tokens_a = Tokens(bpe.token_lengths, bpe.token_bytes)
+        self.tokens_b = Tokens.of([bytes([int(p[3:5], 16)]) if self.b.is_byte(i)
                                 else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
         # Every id as text with a mark after it, padded with zeros.
-        written = np.char.add(np.arange(max(len(tokens), len(pieces))).astype(bytes), b",")
+        written = np.char.add(np.arange(max(bpe.pad, len(pieces))).astype(bytes), b",")
         self.written = written.view(np.uint8).reshape(len(written), -1)
+        self.written_sizes = np.count_nonzero(self.written, axis=1)
 
     def align(self, texts: pa.Array) -> pa.Array:
         """Numbers of tokens and groups, the digest of the groups' text, and the links' codes."""
@@ -165,10 +173,13 @@ class Aligner:
 
     def _align(self, texts: pa.Array) -> pa.Array:
         groups, counts, links = self._groups(texts)
+        links = links.astype(code_type(len(self.tokens_a.sizes), len(self.tokens_b.sizes)))
+        offsets = np.concatenate([[0], np.cumsum(counts[2])]) * links.itemsize
         return pa.StructArray.from_arrays(
             [pa.array(n, pa.int64()) for n in counts]
             + [pa.array([sha256(g).hexdigest() for g in groups], pa.string()),
-               list_array(links, counts[2], pa.int64())],
+               pa.Array.from_buffers(pa.binary(), len(texts), [
+                   None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(links)])],
             ["n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     def _groups(self, texts: pa.Array) -> tuple[list[memoryview], list[np.ndarray], np.ndarray]:
@@ -184,7 +195,7 @@ class Aligner:
         ids[np.arange(len(a)) + np.repeat(np.cumsum(n_b) - n_b, n_a)] = a
         ids[np.arange(len(b)) + np.repeat(np.cumsum(n_a), n_b)] = b
         written = self.written[ids]
-        ends = np.concatenate([[0], np.cumsum(np.count_nonzero(written, axis=1))])
+        ends = np.concatenate([[0], np.cumsum(self.written_sizes[ids])])
         written = written[written != 0]
         closing = np.cumsum(n_a + n_b)
         written[ends[closing - n_b] - 1] = ord("|")
@@ -203,8 +214,10 @@ class Alignment:
         self.spark = spark
         with open(model_path, "rb") as file:
             model = file.read()
+        bpe = ByteBpe(read_ranks(ranks_path))
         self.n_b = SentencePieceProcessor(model_proto=model).get_piece_size()
-        shared, kept = spark.sparkContext.broadcast((read_ranks(ranks_path), model)), {}
+        self.codes = code_type(bpe.pad, self.n_b)
+        shared, kept = spark.sparkContext.broadcast((bpe, model)), {}
 
         def aligner() -> Aligner:
             if "aligner" not in kept:
@@ -230,8 +243,15 @@ class Alignment:
     def count_links(self, links: DataFrame) -> DataFrame:
         """How often every pair is linked in a column of links, and whether no other token is
         linked more often to its second one."""
-        pairs = links.select(F.explode(links.columns[0]).alias("link")).groupBy("link").agg(
-            F.count(F.lit(1)).alias("n"))
+        codes = self.codes
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs, n = np.unique(text_bytes(batch.column(0))[0].view(codes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n, pa.int64())],
+                                                 ["link", "n"])
+
+        pairs = links.mapInArrow(count, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
         token_b = F.col("link") % self.n_b
         return pairs.select("link", F.floor(F.col("link") / self.n_b).alias("a"), token_b.alias("b"), "n",
                             (F.col("n") == F.max("n").over(Window.partitionBy(token_b))).alias("best"))
@@ -239,15 +259,16 @@ class Alignment:
     def weigh(self, counts: DataFrame, links: Column | str) -> Column:
         """Struct of ``n_best``, how many of a text's links are best ones, and ``count_sum``."""
         table = counts.select("link", "n", "best").orderBy("link").toArrow()
+        own_codes = self.codes
         shared = self.spark.sparkContext.broadcast(tuple(
             np.asarray(table[name].combine_chunks().to_numpy(zero_copy_only=False))
             for name in ("link", "n", "best")))
 
-        def weigh(lists: pa.Array) -> pa.Array:
+        def weigh(links: pa.Array) -> pa.Array:
             codes, n, best = shared.value
-            own = np.asarray(lists.flatten(), np.int64)
-            at = np.searchsorted(codes, own)
-            ends = np.concatenate([[0], np.cumsum(np.asarray(pc.list_value_length(lists), np.int64))])
+            own, ends = text_bytes(links)
+            own = own.view(own_codes)
+            at, ends = np.searchsorted(codes, own.astype(np.int64)), ends // own.itemsize
             total = lambda values: np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[ends])
             return pa.StructArray.from_arrays([pa.array(total(best[at])), pa.array(total(n[at]))],
                                               ["n_best", "count_sum"])

@@ -13,7 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from boardlens.llm import token_alignment as ta
-from boardlens.llm.byte_bpe import read_ranks
+from boardlens.llm.byte_bpe import ByteBpe, read_ranks
 
 TEXTS = [None, "", " ", "a", "Hello  world, it's 2024!\n\n  done ", "äöü ß été", "日本語の文章。" * 40,
          "a" * 3000, "\x00\x1c \x85 \xa0x", "é \U0001f600\U0001f600", "a▁b is not given back",
@@ -32,7 +32,7 @@ def libraries():
 def aligner():
     ranks, model = ta.default_vocabularies()
     with open(model, "rb") as file:
-        return ta.Aligner(read_ranks(ranks), file.read())
+        return ta.Aligner(ByteBpe(read_ranks(ranks)), file.read())
 
 
 def plain(text, libraries):
