@@ -10,16 +10,17 @@ not count.  A component's lowest value is then shared by two texts with a chance
 their similarity.  Only strikes low enough to matter are drawn.
 
 Links.  Texts that agree on all components of a band are candidates.  In small buckets all
-pairs are; a crowded one is dealt out in random blocks, in which each text is paired with
-those most like it by signature and every text with the bucket's hub, the one that shares
-most crowded buckets.  So the number of pairs grows with the texts, not with the square of
-a group.  Candidates are verified on their whole texts, and linked texts form groups.
+pairs are.  In a crowded one the text that shares most crowded buckets is the hub, and each text is
+compared with the greatest hub of its buckets, so the pairs grow with the texts, not with the
+square of a group.  Candidates are verified on their whole texts, and linked texts form groups.
 
 That leaves the links between groups.  In each crowded bucket the texts outside its largest
 group are therefore compared with all others of the bucket, in cells of a bounded size.  They are
 compared by parities: bit i tells whether the text has an odd number of shingles of class i.  Two
 texts differ in at least as many shingles as bits, which rules out most pairs for certain, forms
-filled in differently among them.  All other pairs of different groups are verified too.
+filled in differently among them.  Longer texts have more classes, so this holds at any length.
+First each text meets the likeliest one of every other group, which joins most groups that belong
+together; then all other pairs of different groups are verified too.
 
 Equal texts are one before all this.  Null counts as the empty text; texts without a word
 are like equal texts only.  Texts shorter than a shingle are one shingle.  Rows that repeat a
@@ -43,11 +44,9 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 5
 COMPONENTS = BANDS * BAND_ROWS
 SMALL_BUCKET = 8             # texts up to which a bucket gives all its pairs
-BLOCK_ROWS = 1_000           # texts of a crowded bucket compared with each other
-PARTNERS = 3                 # candidates for each text of a block
-LIKELY = 0.62                # estimated similarity of a candidate, five deviations below
-PARITY_WORDS = 32            # 64-bit words of a text's parities
+CLASSES = 4                  # parities of a text for each of its shingles, at least
 CELL_ROWS = 8_000            # texts on either side of a cell of comparisons between groups
+CELL_SHINGLES = 50_000_000   # and their shingles, as parities take up to a byte for each
 
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
 _WORD_BYTES = np.array([chr(b).isdigit() or chr(b).islower() or b >= 128 for b in range(128)]
@@ -116,26 +115,29 @@ def signatures(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -
     return lowest.reshape(n, COMPONENTS)
 
 
-def parities(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+def parities(text: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -> list[np.ndarray]:
     """For ``n`` texts, whether the number of shingles in each class is odd, as bits.
 
     Repeated shingles count as different ones, so differing bits never outnumber the shingles
-    that one of two texts has more often than the other.
+    that one of two texts has more often than the other.  The number of 64-bit words is a power of
+    two, and the halves of a text's bits, one laid over the other, are its bits for half the classes.
     """
+    size = np.bincount(text, weight, minlength=n)
+    words = 1 << np.ceil(np.log2(np.maximum(size * CLASSES / 64, 1))).astype(np.int64)
+    starts = np.cumsum(words) - words
     nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
     code = mixed(np.repeat(item, weight) + nth.astype(np.uint64) * HASH_BASE)
-    bits = np.zeros(n * PARITY_WORDS, np.uint64)
-    place = np.repeat(text, weight) * PARITY_WORDS + (
-        (code >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    text = np.repeat(text, weight)
+    bits = np.zeros(words.sum(), np.uint64)
+    place = starts[text] + ((code >> np.uint64(6)).astype(np.int64) & (words[text] - 1))
     np.bitwise_xor.at(bits, place, np.uint64(1) << (code & np.uint64(63)))
-    return bits.reshape(n, PARITY_WORDS)
+    return np.split(bits, starts[1:])
 
 
 def sign(texts: pa.Array) -> pa.Array:
-    """Band keys, a sketch of one byte per component, the number of shingles and their
-    parities of every text."""
+    """Band keys, the number of shingles and their parities of every text."""
     data, starts = text_bytes(pc.utf8_lower(texts))
-    bands, sketches, sizes, odd = [], [], [], []
+    bands, sizes, odd = [], [], []
     for first, last in row_slices(starts):
         part = data[starts[first]:starts[last]]
         sets = multisets(*shingles(part, starts[first:last + 1] - starts[first]))
@@ -146,13 +148,11 @@ def sign(texts: pa.Array) -> pa.Array:
             keys = mixed(keys * HASH_BASE + codes[:, k::BAND_ROWS])
         some = np.isfinite(found[:, 0])
         bands += [row if ok else [] for row, ok in zip(keys.view(np.int64).tolist(), some)]
-        sketches += [row.tobytes() for row in (codes & np.uint64(255)).astype(np.uint8)]
         sizes += np.bincount(sets[0], sets[2], minlength=last - first).astype(np.int64).tolist()
         odd += [row.tobytes() for row in parities(*sets, last - first)]
     return pa.StructArray.from_arrays(
-        [pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
-         pa.array(sizes, pa.int64()), pa.array(odd, pa.binary())],
-        ["bands", "sketch", "size", "odd"])
+        [pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(odd, pa.binary())],
+        ["bands", "size", "odd"])
 
 
 def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -177,39 +177,43 @@ def row_sets(texts: pa.Array):
             yield item[a:b], count[a:b]
 
 
-def pair_up(rows: pa.Table) -> pa.Table:
-    """For each text of a block the earlier ones most like it, most central texts first."""
-    rows = rows.sort_by([("central", "descending"), ("id", "ascending")])
-    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
-    left, right = [], []
-    for i in range(1, len(rows)):
-        alike = (sketch[:i] == sketch[i]).mean(axis=1)
-        best = np.argpartition(-alike, PARTNERS)[:PARTNERS] if i > PARTNERS else np.arange(i)
-        best = best[alike[best] >= LIKELY]
-        left += [i] * len(best)
-        right += best.tolist()
-    return pa.table({"a": rows["id"].take(pa.array(left, pa.int64())),
-                     "b": rows["id"].take(pa.array(right, pa.int64()))})
-
-
-def match_up(rows: pa.Table) -> pa.Table:
-    """Pairs of a cell's seeking texts and its other ones that may be links between groups."""
-    odd = np.frombuffer(b"".join(rows["odd"].to_pylist()), np.uint64).reshape(len(rows), -1)
+def match_up(rows: pa.Table, every: bool) -> pa.Table:
+    """Pairs of a cell's seeking texts and its other ones that may be links between groups.
+
+    Unless ``every`` pair is wanted, a text meets the likeliest one of each other group.
+    """
+    rows = rows.sort_by("size")
+    odd = [np.frombuffer(bits, np.uint64) for bits in rows["odd"].to_pylist()]
     label = np.unique(np.array(rows["label"].to_pylist(), object), return_inverse=True)[1]
     size, seeks = np.asarray(rows["size"]), np.asarray(rows["seeks"])
-    others = np.flatnonzero(~seeks)
-    others = others[np.argsort(size[others], kind="stable")]
-    sizes, odd_others, labels = size[others], odd[others], label[others]
+    # Texts with equally many parities lie side by side: their bits as they are, and in half.
+    words, classes = np.array([len(bits) for bits in odd]), []
+    for width in np.unique(words[~seeks]).tolist():
+        others = np.flatnonzero(~seeks & (words == width))
+        whole = np.stack([odd[j] for j in others])
+        half = whole[:, :width // 2] ^ whole[:, width // 2:]
+        classes.append((width, others, size[others], whole, half))
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for i in np.flatnonzero(seeks):
-        # Similar texts have similar sizes and differ in few shingles.
-        a = np.searchsorted(sizes, np.floor(size[i] * SIMILARITY))
-        b = np.searchsorted(sizes, np.ceil(size[i] / SIMILARITY), side="right")
-        differ = np.bitwise_count(odd_others[a:b] ^ odd[i]).sum(axis=1, dtype=np.int64)
-        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[a:b] + size[i]) + 1e-6
-        found = others[a:b][(differ <= most) & (labels[a:b] != label[i])]
-        left.append(np.full(len(found), i))
-        right.append(found)
+        for width, others, sizes, whole, half in classes:
+            # Similar texts have similar sizes and differ in few shingles.
+            a = np.searchsorted(sizes, np.floor(size[i] * SIMILARITY))
+            b = np.searchsorted(sizes, np.ceil(size[i] / SIMILARITY), side="right")
+            if a >= b:
+                continue
+            own, its = odd[i], whole
+            if width > len(own):
+                its = half
+            elif width < len(own):
+                own = own[:width] ^ own[width:]
+            differ = np.bitwise_count(its[a:b] ^ own).sum(axis=1, dtype=np.int64)
+            most = (1 - SIMILARITY) / (1 + SIMILARITY) * (sizes[a:b] + size[i]) + 1e-6
+            near = np.flatnonzero((differ <= most) & (label[others[a:b]] != label[i]))
+            if not every:
+                near = near[np.argsort(differ[near] / most[near], kind="stable")]
+                near = near[np.unique(label[others[a:b][near]], return_index=True)[1]]
+            left.append(np.full(len(near), i))
+            right.append(others[a:b][near])
     return pa.table({"a": rows["id"].take(pa.array(np.concatenate(left))),
                      "b": rows["id"].take(pa.array(np.concatenate(right)))})
 
@@ -220,52 +224,53 @@ def in_order(pairs: DataFrame) -> DataFrame:
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
     """Each text's buckets that hold others too, with their number of texts ``n``."""
-    filed = texts.select("id", F.explode("bands").alias("bucket"))
+    filed = texts.select("id", "size", F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return filed.join(shared, "bucket")
 
 
-def candidates(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of text ids worth comparing first, from their buckets and sketches."""
+def candidates(placed: DataFrame) -> DataFrame:
+    """Pairs of text ids worth comparing first."""
     small = placed.filter(F.col("n") <= SMALL_BUCKET)
     pairs = (small.groupBy("bucket").agg(F.array_sort(F.collect_list("id")).alias("ids"))
              .select("ids", F.posexplode("ids").alias("i", "a"))
              .select("a", F.explode(F.slice("ids", F.lit(1), F.col("i"))).alias("b")))
 
-    crowded = placed.filter(F.col("n") > SMALL_BUCKET)
-    central = crowded.groupBy("id").agg(F.sum(F.log2("n")).alias("central"))
-    crowded = crowded.join(central, "id")
-    hubs = crowded.groupBy("bucket").agg(F.max(F.struct("central", "id")).alias("hub"))
-    to_hub = crowded.join(hubs, "bucket").filter("id <> hub.id").select(
-        F.col("id").alias("a"), F.col("hub.id").alias("b"))
-    block = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("n") / BLOCK_ROWS))
-    alike = (crowded.join(texts.select("id", "sketch"), "id").withColumn("block", block)
-             .select("bucket", "block", "id", "central", "sketch")
-             .groupBy("bucket", "block").applyInArrow(pair_up, "a binary, b binary"))
-    return pairs.union(in_order(to_hub.union(alike))).distinct()
+    # A text has at most one bucket for each band, so its buckets fit a row.
+    crowded = placed.filter(F.col("n") > SMALL_BUCKET).groupBy("id").agg(
+        F.sum(F.log2("n")).alias("central"), F.collect_list("bucket").alias("buckets"))
+    filed = crowded.select("id", F.explode("buckets").alias("bucket"),
+                           F.struct("central", "id").alias("rank"))
+    hubs = filed.groupBy("bucket").agg(F.max("rank").alias("hub"))
+    to_hub = (filed.join(hubs, "bucket").groupBy("id").agg(F.max("hub").alias("hub"))
+              .select(F.col("id").alias("a"), F.col("hub.id").alias("b")).filter("a <> b"))
+    return in_order(pairs.union(to_hub)).distinct()
 
 
-def candidates_between(placed: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
+def candidates_between(placed: DataFrame, texts: DataFrame, labels: DataFrame, every: bool) -> DataFrame:
     """Likely pairs of different groups in crowded buckets; ``labels`` has the linked texts' groups."""
     crowded = (placed.filter(F.col("n") > SMALL_BUCKET).join(labels, "id", "left")
                .withColumn("label", F.coalesce("label", "id")))
-    largest = (crowded.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("size"))
-               .groupBy("bucket").agg(F.max(F.struct("size", "label")).alias("main"),
-                                      F.sum("size").alias("n"))
-               .select("bucket", F.col("main.label").alias("main"),
-                       (F.col("n") - F.col("main.size")).alias("outside")).filter("outside > 0"))
+    blocks = lambda n, size: F.greatest(F.ceil(n / CELL_ROWS), F.ceil(size / CELL_SHINGLES))
+    n, size = F.sum("n"), F.sum("size")
+    largest = (crowded.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), size.alias("size"))
+               .groupBy("bucket").agg(
+                   F.max(F.struct("n", "label", "size")).alias("main"), n.alias("n"), size.alias("size"))
+               .filter("n > main.n").select(
+                   "bucket", F.col("main.label").alias("main"), blocks(F.col("n"), F.col("size")).alias("rows"),
+                   blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("columns")))
     # A grid of cells: its rows are blocks of the bucket, its columns blocks of those outside.
-    blocks = lambda n: F.ceil(F.col(n) / CELL_ROWS)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), blocks(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("id", "bucket"), blocks(n))
-    members = crowded.join(largest, "bucket").join(texts.select("id", "size", "odd"), "id")
+    every_one = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("id", "bucket"), F.col(n))
+    members = crowded.select("bucket", "id", "label").join(largest, "bucket").join(
+        texts.select("id", "size", "odd"), "id")
     kept = ["bucket", "id", "label", "size", "odd"]
-    cells = (members.select(*kept, F.lit(False).alias("seeks"), own("n").alias("row"),
-                            every("outside").alias("column"))
+    cells = (members.select(*kept, F.lit(False).alias("seeks"), own("rows").alias("row"),
+                            every_one("columns").alias("column"))
              .union(members.filter("label <> main").select(
-                 *kept, F.lit(True), every("n").alias("row"), own("outside"))))
+                 *kept, F.lit(True), every_one("rows").alias("row"), own("columns"))))
     return in_order(cells.groupBy("bucket", "row", "column").applyInArrow(
-        match_up, "a binary, b binary")).distinct()
+        lambda rows: match_up(rows, every), "a binary, b binary")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -312,19 +317,22 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     ensure_checkpoint_dir(docs.sparkSession)
     whole = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     signed = whole.select("key", text_id("text").alias("id"), F.arrow_udf(
-        sign, "bands array<bigint>, sketch binary, size bigint, odd binary")("text").alias("s")).select(
+        sign, "bands array<bigint>, size bigint, odd binary")("text").alias("s")).select(
         "key", "id", "s.*").checkpoint()
     first = F.row_number().over(Window.partitionBy("id").orderBy("key"))
     texts = signed.withColumn("n", first).filter("n = 1").drop("n").checkpoint()
     placed = shared_buckets(texts).checkpoint()
-    pairs = candidates(placed, texts).checkpoint()
-    links = verified(pairs, whole, texts).checkpoint()
+    tried = candidates(placed).checkpoint()
+    links = verified(tried, whole, texts).checkpoint()
     labels = components(links)
-    between = (candidates_between(placed, texts, labels).join(pairs, ["a", "b"], "left_anti")
-               .checkpoint())
-    more = verified(between, whole, texts).checkpoint()
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    for every in (False, True):
+        pairs = candidates_between(placed, texts, labels, every).join(
+            tried, ["a", "b"], "left_anti").checkpoint()
+        more = verified(pairs, whole, texts).checkpoint()
+        tried = tried.union(pairs)
+        if not more.isEmpty():
+            links = links.union(more)
+            labels = components(links)
 
     labelled = signed.select("key", "id").join(labels, "id", "left").withColumn(
         "label", F.coalesce("label", "id"))

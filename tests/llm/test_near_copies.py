@@ -4,10 +4,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from boardlens.llm import near_copies
+from boardlens.llm.arrays import text_bytes
 
 
 def shingles(text):
@@ -48,9 +50,9 @@ def expected_groups(texts):
     return group
 
 
-@pytest.mark.parametrize("block", [1000, 20])
-def test_groups(spark, monkeypatch, block):
-    monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
+@pytest.mark.parametrize("cell", [8000, 20])
+def test_groups(spark, monkeypatch, cell):
+    monkeypatch.setattr(near_copies, "CELL_ROWS", cell)
     texts = corpus()
     df = spark.createDataFrame([(i, t, "x", 5) for i, t in enumerate(texts)],
                                "doc_id long, text string, id string, n int")
@@ -60,7 +62,7 @@ def test_groups(spark, monkeypatch, block):
     sizes = Counter(groups)
     assert all(rows[i].group_size == sizes[g] and rows[i].kept == (i == g)
                for i, g in enumerate(groups))
-    if block == 1000:
+    if cell == 8000:
         kept = near_copies.drop_near_copies(df)
         assert kept.columns == df.columns
         assert {r.doc_id for r in kept.collect()} == set(groups)
@@ -68,7 +70,7 @@ def test_groups(spark, monkeypatch, block):
 
 def test_links_inside_a_crowd_of_related_texts(spark, monkeypatch):
     """Forms that are filled in differently are no copies, but some came again with corrections."""
-    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(near_copies, "CELL_ROWS", 60)
     rng = random.Random(4)
     form, texts = [f"f{i}" for i in range(182)], []
     for i in range(150):
@@ -83,7 +85,7 @@ def test_links_inside_a_crowd_of_related_texts(spark, monkeypatch):
 
 def test_each_copy_is_found_among_hundreds_of_lookalikes(spark, monkeypatch):
     """Pages of one template are 0.79 alike and no copies; a corrected page is 0.82 like its own."""
-    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(near_copies, "CELL_ROWS", 100)
     rng = random.Random(6)
     template, texts = [f"t{i}" for i in range(186)], {}
     for i in range(400):
@@ -98,12 +100,52 @@ def test_each_copy_is_found_among_hundreds_of_lookalikes(spark, monkeypatch):
     assert rows == {i: i % 1000 for i in texts}
 
 
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """Numbers of pairs whose whole texts are compared."""
+    seen, verified = [], near_copies.verified
+
+    def counted(pairs, *args):
+        seen.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(near_copies, "verified", counted)
+    return seen
+
+
+def test_pairs_grow_with_the_texts_of_a_large_group(spark, verified_pairs):
+    rng = random.Random(8)
+    original, texts = [f"w{i}" for i in range(120)], []
+    for i in range(3000):
+        changed = list(original)
+        changed[rng.randrange(120)] = f"c{i}"
+        texts.append(" ".join(changed))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.group_id for r in near_copies.near_copy_groups(df).collect()} == {0}
+    assert sum(verified_pairs) < 2 * len(texts)
+
+
+def test_long_pages_of_one_template_are_not_compared_pair_by_pair(spark, verified_pairs):
+    """Pages of 6,000 words that are 0.74 alike share buckets but are no copies."""
+    rng = random.Random(9)
+    template, texts = [f"t{i}" for i in range(5100)], []
+    for i in range(150):
+        texts.append(" ".join(template + [f"w{rng.randrange(10**9)}" for _ in range(900)]))
+    assert 0.73 < jaccard(texts[0], texts[1]) < 0.76
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert len({r.group_id for r in near_copies.near_copy_groups(df).collect()}) == len(texts)
+    assert sum(verified_pairs) < 4 * len(texts)
+
+
 def test_parities_never_rule_out_a_link():
     texts = corpus(4)
-    odd = [int.from_bytes(x, "little") for x in near_copies.sign(pa.array(texts)).field("odd").to_pylist()]
+    odd = [np.frombuffer(x, np.uint64) for x in near_copies.sign(pa.array(texts)).field("odd").to_pylist()]
     for a, b, x, y in zip(texts, texts[1:], odd, odd[1:]):
+        while len(x) != len(y):
+            x, y = sorted((x, y), key=len)
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
         a, b = shingles(a), shingles(b)
-        assert (x ^ y).bit_count() <= sum((a - b).values()) + sum((b - a).values())
+        assert np.bitwise_count(x ^ y).sum() <= sum((a - b).values()) + sum((b - a).values())
 
 
 def test_similarity_is_exact():
@@ -115,8 +157,9 @@ def test_similarity_is_exact():
 
 def test_signatures_estimate_similarity():
     texts = [t for t in corpus(3)[:61]]
-    sketches = near_copies.sign(pa.array(texts)).field("sketch").to_pylist()
-    alike = lambda a, b: sum(x == y for x, y in zip(a, b)) / len(a)
+    data, starts = text_bytes(pa.array(texts))
+    sketches = near_copies.signatures(*near_copies.multisets(*near_copies.shingles(data, starts)), len(texts))
+    alike = lambda a, b: (a == b).mean()
     off = [alike(sketches[0], s) - jaccard(texts[0], t) for s, t in zip(sketches, texts)]
     assert abs(sum(off) / len(off)) < 0.08 and max(map(abs, off)) < 0.2
 
