@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from boardlens.llm.arrays import (HASH_BASE, HASH_INVERSE, mixed, row_slices, span_hashes, text_bytes,
                                   word_spans)
+from boardlens.operators.joins import broadcast_if_small
 from boardlens.session import ensure_checkpoint_dir
 
 SHINGLE = 5
@@ -47,6 +48,7 @@ SMALL_BUCKET = 8             # texts up to which a bucket gives all its pairs
 CLASSES = 4                  # parities of a text for each of its shingles, at least
 CELL_ROWS = 8_000            # texts on either side of a cell of comparisons between groups
 CELL_SHINGLES = 50_000_000   # and their shingles, as parities take up to a byte for each
+BROADCAST_ROWS = 200_000     # ids and labels that go to all tasks; more of them are shuffled
 
 # Bytes of words: digits, lower-case letters and everything beyond ASCII.
 _WORD_BYTES = np.array([chr(b).isdigit() or chr(b).islower() or b >= 128 for b in range(128)]
@@ -249,7 +251,8 @@ def candidates(placed: DataFrame) -> DataFrame:
 
 def candidates_between(placed: DataFrame, texts: DataFrame, labels: DataFrame, every: bool) -> DataFrame:
     """Likely pairs of different groups in crowded buckets; ``labels`` has the linked texts' groups."""
-    crowded = (placed.filter(F.col("n") > SMALL_BUCKET).join(labels, "id", "left")
+    crowded = (placed.filter(F.col("n") > SMALL_BUCKET)
+               .join(broadcast_if_small(labels, BROADCAST_ROWS), "id", "left")
                .withColumn("label", F.coalesce("label", "id")))
     blocks = lambda n, size: F.greatest(F.ceil(n / CELL_ROWS), F.ceil(size / CELL_SHINGLES))
     n, size = F.sum("n"), F.sum("size")
@@ -278,16 +281,17 @@ def components(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").union(links.select("b", "a")).checkpoint()
     labels = both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).checkpoint()
     while True:
-        near = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(
-            F.min("label").alias("near"))
-        step = labels.join(near, "a").select(
-            "a", "label", F.least("label", "near").alias("lower"))
+        known = broadcast_if_small(labels, BROADCAST_ROWS)
+        heard = both.join(known.select(F.col("a").alias("b"), "label"), "b").select(
+            "a", "label", F.lit(None).cast("binary").alias("old"))
+        lower = (heard.union(labels.select("a", "label", F.col("label").alias("old")))
+                 .groupBy("a").agg(F.min("label").alias("lower"), F.max("old").alias("old")))
         # A label's own label is at least as low.
-        jump = labels.select(F.col("a").alias("lower"), F.col("label").alias("jump"))
-        step = step.join(jump, "lower", "left").select(
-            "a", F.least("lower", F.coalesce("jump", "lower")).alias("new"), "label").checkpoint()
-        labels = step.select("a", F.col("new").alias("label"))
-        if step.filter("new <> label").isEmpty():
+        jump = known.select(F.col("a").alias("lower"), F.col("label").alias("jump"))
+        step = lower.join(jump, "lower", "left").select(
+            "a", F.least("lower", F.coalesce("jump", "lower")).alias("label"), "old").checkpoint()
+        labels = step.select("a", "label")
+        if step.filter("label <> old").isEmpty():
             return labels.select(F.col("a").alias("id"), "label")
 
 
@@ -298,8 +302,9 @@ def text_id(text: Column | str) -> Column:
 def verified(pairs: DataFrame, whole: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar; only texts of pairs travel, one copy of each."""
     needed = (pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-              .join(texts.select("id", F.col("key").alias("of_key")), "id"))
-    bodies = (whole.withColumn("id", text_id("text")).join(needed, "id")
+              .join(texts.select("id", F.col("key").alias("of_key")), "id")).checkpoint()
+    bodies = (whole.withColumn("id", text_id("text"))
+              .join(broadcast_if_small(needed, BROADCAST_ROWS), "id")
               .filter(F.col("key").eqNullSafe(F.col("of_key"))).select("id", "text"))
     left = bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
