@@ -50,7 +50,8 @@ class RegressorParams:
     local_passes: int = 50
     tol: float = 1e-4
     patience: int = 3
-    shards: int = 8  # parts trained side by side; each must fit in a task's memory
+    shards: int = 8  # parts trained side by side, at least
+    shard_rows: int = 200_000  # about the most rows of a part, which a task holds in memory
     seed: int = 42
 
 
@@ -222,15 +223,17 @@ def fit_effort_regressor(spark: SparkSession, train: DataFrame, n_slots: int,
                          target: str = "cycle_days") -> EffortRegressor:
     """Fit on rows holding ``task_id``, the base columns, ``slot`` and ``target``.
 
-    Rows are dealt to ``params.shards`` shards by their task id, so the fit does not
-    depend on how the input is partitioned.  The training rows are checkpointed once so that every round reads the
-    same, lineage-free data, also after an executor is lost.
+    Rows are dealt to shards by their task id, so the fit does not depend on how the input
+    is partitioned.  The number of shards follows the number of rows, so a task's memory does
+    not.  The training rows are checkpointed once so that every round reads the same,
+    lineage-free data, also after an executor is lost.
     """
     data = train.select("task_id", *[F.col(c).cast("double") for c in BASE_FEATURES],
                         F.coalesce(F.col("slot"), F.lit(-1)).cast("long").alias("_slot"),
                         F.col(target).cast("double").alias("_y"))
     ensure_checkpoint_dir(spark)
-    data = data.repartition(params.shards, "task_id").sortWithinPartitions("task_id")
+    shards = max(params.shards, -(-data.count() // params.shard_rows))
+    data = data.repartition(shards, "task_id").sortWithinPartitions("task_id")
     data = data.drop("task_id").checkpoint(eager=True)
     stats = data.agg(*[F.avg(c).alias(f"m_{c}") for c in BASE_FEATURES],
                      *[F.stddev_pop(c).alias(f"s_{c}") for c in BASE_FEATURES],

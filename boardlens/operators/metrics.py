@@ -9,7 +9,7 @@ aggregation; nothing is collected row by row.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -127,3 +127,36 @@ def auc(scored: DataFrame, label: str = "is_late", risk: str = "risk") -> float:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y",
                                               metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(data))
+
+
+def auc_by(scored: DataFrame, by: str, label: str = "is_late", risk: str = "risk",
+           steps: int = 4096) -> DataFrame:
+    """Area under the ROC curve of each group; NULL for a group with one class.
+
+    Each late row counts the on-time rows of lower risk and half of those of the same.  Sums by
+    equal steps of the risk, from 0 to 1, carry over, so no task sorts a whole group.
+    """
+    values = scored.groupBy(by, F.floor(F.col(risk) * steps).alias("_step"), F.col(risk).alias("_risk")).agg(
+        F.sum(label).alias("_late"), F.sum(1 - F.col(label)).alias("_fine"))
+    lower_steps = Window.partitionBy(by).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
+    carried = values.groupBy(by, "_step").agg(F.sum("_fine").alias("_fine")).select(
+        by, "_step", F.coalesce(F.sum("_fine").over(lower_steps), F.lit(0)).alias("_carried"))
+    same_step = Window.partitionBy(by, "_step").orderBy("_risk")
+    below = F.col("_carried") + F.col("_until") - F.col("_fine") / 2
+    return (values.withColumn("_until", F.sum("_fine").over(same_step)).join(carried, [by, "_step"])
+            .groupBy(by).agg(F.try_divide(F.sum(F.col("_late") * below),
+                                          F.sum("_late") * F.sum("_fine")).alias("auc")))
+
+
+def late_quality(scored: DataFrame, by: str, *more: Column) -> DataFrame:
+    """Rows, late rows, AUC, accuracy, F1 of the late class and mean risk of each group.
+
+    A risk above 0.5 counts as late.  ``more`` are further aggregates.
+    """
+    late, found = F.col("is_late") == 1, F.col("risk") > 0.5
+    counts = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"),
+        F.avg((late == found).cast("double")).alias("accuracy"),
+        _safe_ratio(2 * F.count_if(late & found), F.count_if(late) + F.count_if(found)).alias("f1_late"),
+        F.avg("risk").alias("mean_risk"), *more)
+    return counts.join(auc_by(scored, by), by)

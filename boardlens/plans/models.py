@@ -89,39 +89,53 @@ class ExtendedTraining:
         return self.data.filter(F.col("split") == "test")
 
 
+def training_data(spark: SparkSession, rows: DataFrame, stats: DataFrame | None = None,
+                  min_rows: int = 10) -> ExtendedTraining:
+    """Stored training rows with features, stratified split and calibration folds.
+
+    ``stats`` replaces the assignee statistics made from the rows (see ``extended_inputs``).
+    """
+    counts = sampling.class_counts(rows, "is_late")
+    n = sum(counts.values())
+    if n < min_rows:
+        raise ValueError(f"only {n} training rows; at least {min_rows} are needed")
+    vocab = encoding.assignee_vocabulary(rows).checkpoint(eager=True)
+    n_slots = vocab.count()
+    folds = sampling.fold_count(counts)
+    split = sampling.stratified_split(extended_inputs(rows, vocab, stats))
+    folded = sampling.calibration_folds(split, folds)
+    assembler = fit_extended_assembler(spark, n_slots)
+    data = assemble(assembler, folded, n_slots).select(
+        "task_id", "assignee_id", "is_late", "cycle_days", *BASE_FEATURES, "slot",
+        "features", "split", "fold")
+    return ExtendedTraining(data.checkpoint(eager=True), vocab, n_slots, folds, assembler)
+
+
 def prepare_extended(spark: SparkSession, base_dir: str, min_rows: int = 10) -> ExtendedTraining:
-    """Training rows with features, stratified split and calibration folds."""
+    """Training data of a folder's tables."""
     def build():
         ensure_checkpoint_dir(spark)
         rows = training_table(read_board(spark, base_dir)).checkpoint(eager=True)
-        counts = sampling.class_counts(rows, "is_late")
-        n = sum(counts.values())
-        if n < min_rows:
-            raise ValueError(f"only {n} training rows; at least {min_rows} are needed")
-        vocab = encoding.assignee_vocabulary(rows).checkpoint(eager=True)
-        n_slots = vocab.count()
-        folds = sampling.fold_count(counts)
-        split = sampling.stratified_split(extended_inputs(rows, vocab))
-        folded = sampling.calibration_folds(split, folds)
-        assembler = fit_extended_assembler(spark, n_slots)
-        data = assemble(assembler, folded, n_slots).select(
-            "task_id", "assignee_id", "is_late", "cycle_days", *BASE_FEATURES, "slot",
-            "features", "split", "fold")
-        return ExtendedTraining(data.checkpoint(eager=True), vocab, n_slots, folds, assembler)
+        return training_data(spark, rows, min_rows=min_rows)
     return _fitted(spark, base_dir, "extended_training", (min_rows,), build)
 
 
+def fit_extended(spark: SparkSession, prep: ExtendedTraining,
+                 forest: ForestParams = ForestParams(),
+                 regressor: RegressorParams = RegressorParams()) -> ExtendedBundle:
+    """Both extended models, fitted on the training split."""
+    classifier = fit_calibrated(prep.train, prep.folds, forest)
+    effort = fit_effort_regressor(spark, prep.train, prep.n_slots, regressor)
+    return ExtendedBundle(prep.assembler, classifier, effort, prep.vocabulary, prep.n_slots,
+                          feature_names(prep.n_slots))
+
+
 def extended_bundle(spark: SparkSession, base_dir: str,
                     forest: ForestParams = ForestParams(),
                     regressor: RegressorParams = RegressorParams()) -> ExtendedBundle:
     """Calibrated classifier and effort regressor fitted on the training split."""
-    def build():
-        prep = prepare_extended(spark, base_dir)
-        classifier = fit_calibrated(prep.train, prep.folds, forest)
-        effort = fit_effort_regressor(spark, prep.train, prep.n_slots, regressor)
-        return ExtendedBundle(prep.assembler, classifier, effort, prep.vocabulary, prep.n_slots,
-                              feature_names(prep.n_slots))
-    return _fitted(spark, base_dir, "extended_bundle", (forest, regressor), build)
+    return _fitted(spark, base_dir, "extended_bundle", (forest, regressor), lambda: fit_extended(
+        spark, prepare_extended(spark, base_dir), forest, regressor))
 
 
 def scoring_bundle(spark: SparkSession, base_dir: str, model_dir: str | None) -> ExtendedBundle:

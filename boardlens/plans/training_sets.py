@@ -34,10 +34,25 @@ def live_stats_table(b: Board) -> DataFrame:
     return profiles.assignee_live_stats(b.tasks, milestones)
 
 
-def extended_inputs(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Training rows with training statistics, base features and slot."""
-    stats = profiles.assignee_training_stats(rows)
-    with_stats = rows.join(stats, "assignee_id", "left")
+def timed_training_table(b: Board) -> DataFrame:
+    """Extended training rows with their start and finish."""
+    completed = lc.completed_tasks(b.tasks, b.transitions, b.board_columns)
+    times = completed.select("task_id", "started_at", "finished_at")
+    return features.training_rows(completed).join(times, "task_id")
+
+
+def extended_inputs(rows: DataFrame, vocabulary: DataFrame, stats: DataFrame | None = None
+                    ) -> DataFrame:
+    """Training rows with assignee statistics, base features and slot.
+
+    ``stats`` has a row for each assignee, or for each task if it names tasks; by default it is
+    made from the rows themselves.  Rows without statistics get zeros.
+    """
+    if stats is None:
+        stats = profiles.assignee_training_stats(rows)
+    key = "task_id" if "task_id" in stats.columns else "assignee_id"
+    with_stats = rows.join(stats.select(key, *profiles.LIVE_COLUMNS), key, "left").fillna(
+        0, subset=profiles.LIVE_COLUMNS)
     return encoding.with_slot(encoding.with_encoded_columns(with_stats, "zeros"), vocabulary)
 
 
@@ -261,10 +276,7 @@ def assignee_training_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assignee_stats_at_start(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assignee history as it was known when each training task started."""
-    b = read_board(spark, base_dir)
-    completed = lc.completed_tasks(b.tasks, b.transitions, b.board_columns)
-    times = completed.select("task_id", "started_at", "finished_at")
-    return profiles.assignee_stats_at_start(features.training_rows(completed).join(times, "task_id"))
+    return profiles.assignee_stats_at_start(timed_training_table(read_board(spark, base_dir)))
 
 
 def assignee_live_stats(spark: SparkSession, base_dir: str) -> DataFrame:

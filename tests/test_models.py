@@ -187,3 +187,16 @@ def test_regressor_does_not_depend_on_partitions(spark, small_dir):
                 for n in (1, 7))
     for name in one.weights:
         assert abs(one.weights[name] - two.weights[name]).max(initial=0) < 1e-9
+
+
+def test_regressor_shards_follow_the_rows(spark, small_dir):
+    """Small shards use all rows and still beat the mean."""
+    prep = models.prepare_extended(spark, small_dir)
+    n = prep.train.count()
+    model = fit_effort_regressor(spark, prep.train, prep.n_slots,
+                                 RegressorParams(shard_rows=n // 12, max_passes=400))
+    mean = prep.train.agg(F.avg("cycle_days")).first()[0]
+    r = model.predict(spark, prep.test).agg(
+        F.avg(F.abs(F.col("cycle_days") - F.col("effort_days"))),
+        F.avg(F.abs(F.col("cycle_days") - F.lit(mean)))).first()
+    assert r[0] < r[1]
