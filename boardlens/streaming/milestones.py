@@ -7,10 +7,7 @@ change nothing because both values are minima.  In ``update`` mode each
 micro-batch hands over only the tasks whose milestones changed, which are
 upserted into a keyed table on shared storage.
 
-The assignee statistics depend on every finished task of an assignee, so they
-are not a second streaming aggregation: each micro-batch finds the assignees
-whose tasks changed and recomputes only their figures from the stored
-milestones, then upserts them.  Both the stream state and the tables live
+``live_stats`` does the same for the assignee statistics.  The stream state and the tables live
 under folders the caller names (or fresh ones under ``spark.checkpoint.dir``);
 a restart with the same folders resumes from the last committed batch
 without losing or repeating input.
@@ -23,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boardlens.operators import lifecycle as lc
-from boardlens.operators import profiles
 from boardlens.session import ensure_checkpoint_dir, scratch_path
 from boardlens.sources import schemas
 from boardlens.sources.board import read_table, table_path
-from boardlens.streaming import keyed_log
+from boardlens.streaming import keyed_log, live_stats
 
 MILESTONE_SCHEMA = T.StructType([
     T.StructField("task_id", T.LongType()),
@@ -35,13 +31,6 @@ MILESTONE_SCHEMA = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
 ])
 
-LIVE_STATS_SCHEMA = T.StructType([
-    T.StructField("assignee_id", T.LongType()),
-    T.StructField("user_tasks_count", T.LongType()),
-    T.StructField("user_delay_rate", T.DoubleType()),
-    T.StructField("user_avg_days_real", T.DoubleType()),
-])
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob."""
@@ -82,10 +71,9 @@ def _run(query_builder, checkpoint: str, available_now: bool, timeout_s: float |
 
 
 def start_milestone_stream(spark: SparkSession, moves_path: str, board_columns: DataFrame,
-                           table_path_out: str, checkpoint: str, tasks: DataFrame | None = None,
-                           stats_path: str | None = None, files_per_batch: int = 1,
+                           table_path_out: str, checkpoint: str, files_per_batch: int = 1,
                            available_now: bool = True, timeout_s: float | None = None):
-    """Keep the milestone table (and optionally assignee statistics) current.
+    """Keep the milestone table current.
 
     With ``available_now`` the stream processes what has arrived and stops;
     otherwise it keeps running and the query handle is returned.
@@ -94,25 +82,24 @@ def start_milestone_stream(spark: SparkSession, moves_path: str, board_columns:
                                 board_columns)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("task_id", "started_at", "finished_at").persist()
-        keyed_log.write_batch(changed, table_path_out, batch_id, ["task_id"])
-        if stats_path is not None and tasks is not None:
-            session = batch.sparkSession
-            touched = (tasks.select("task_id", "assignee_id")
-                       .join(changed.select("task_id"), "task_id", "left_semi")
-                       .filter(F.col("assignee_id").isNotNull())
-                       .select("assignee_id").distinct())
-            owned = tasks.join(touched, "assignee_id", "left_semi")
-            stored = keyed_log.current(session, table_path_out, ["task_id"], MILESTONE_SCHEMA)
-            stats = profiles.assignee_live_stats(
-                owned, stored.join(owned.select("task_id"), "task_id", "left_semi"))
-            keyed_log.write_batch(stats, stats_path, batch_id, ["assignee_id"])
-        changed.unpersist()
+        keyed_log.write_batch(batch.select("task_id", "started_at", "finished_at"), table_path_out,
+                              batch_id, ["task_id"])
 
     builder = updates.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(builder, checkpoint, available_now, timeout_s)
 
 
+def start_stats_stream(spark: SparkSession, moves_path: str, board_columns: DataFrame,
+                       tasks: DataFrame, stats_path: str, checkpoint: str, files_per_batch: int = 1,
+                       available_now: bool = True, timeout_s: float | None = None):
+    """Keep the assignees' sums current, as ``start_milestone_stream`` does the milestones."""
+    changes = live_stats.milestone_changes(read_move_stream(spark, moves_path, files_per_batch),
+                                           board_columns)
+    builder = changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: live_stats.add_up(batch, batch_id, tasks, stats_path))
+    return _run(builder, checkpoint, available_now, timeout_s)
+
+
 def stream_task_milestones(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                            files_per_batch: int = 1) -> DataFrame:
     """Start and finish of every moved task, kept by a stream over the move files."""
@@ -130,11 +117,8 @@ def stream_assignee_live_stats(spark: SparkSession, base_dir: str, state_dir: st
     """Scoring-time assignee statistics, kept by a stream over the move files."""
     state_dir = state_dir or scratch_path(spark, "stream_assignee_live_stats")
     ensure_checkpoint_dir(spark)
-    start_milestone_stream(spark, table_path(base_dir, "transitions"),
-                           read_table(spark, base_dir, "board_columns"),
-                           f"{state_dir}/milestones", f"{state_dir}/_checkpoint",
-                           tasks=read_table(spark, base_dir, "tasks"),
-                           stats_path=f"{state_dir}/assignee_stats",
-                           files_per_batch=files_per_batch)
-    return keyed_log.current(spark, f"{state_dir}/assignee_stats", ["assignee_id"],
-                             LIVE_STATS_SCHEMA)
+    start_stats_stream(spark, table_path(base_dir, "transitions"),
+                       read_table(spark, base_dir, "board_columns"), read_table(spark, base_dir, "tasks"),
+                       f"{state_dir}/assignee_stats", f"{state_dir}/_checkpoint",
+                       files_per_batch=files_per_batch)
+    return live_stats.stored_stats(spark, f"{state_dir}/assignee_stats")

@@ -3,7 +3,8 @@
 Risk requests are scored with the baseline model and plan requests with the
 extended bundle, as the batch scoring jobs do.  The models are fitted (or
 loaded) once before the streams start; the assignee statistics used for plan
-requests are read from the board as it stands when each micro-batch runs.
+requests are sums that a third stream keeps current, so a micro-batch reads one row per
+assignee, not the board's history.
 
 Each micro-batch writes its scores as one batch of a keyed log per request
 kind, so a retried request or a replayed micro-batch overwrites rather than
@@ -22,11 +23,10 @@ from boardlens.operators import decisions
 from boardlens.operators.requests import (rejected_plan_requests, validate_plan_requests,
                                           validate_risk_requests)
 from boardlens.plans import models
-from boardlens.plans.training_sets import live_stats_table
 from boardlens.session import ensure_checkpoint_dir, scratch_path
 from boardlens.sources import schemas
-from boardlens.sources.board import read_board, table_path
-from boardlens.streaming import keyed_log
+from boardlens.sources.board import read_table, table_path
+from boardlens.streaming import keyed_log, live_stats, milestones
 from boardlens.streaming.milestones import stream_source_path
 
 SCORE_SCHEMA = T.StructType([
@@ -80,9 +80,13 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
     """Start both scoring streams; with ``available_now`` they stop when caught up.
 
     ``model_dir`` holds saved models as ``baseline`` and ``extended``; without it they
-    are fitted first.
+    are fitted first.  A third stream keeps the assignees' statistics current for both.
     """
     ensure_checkpoint_dir(spark)
+    queries = [milestones.start_stats_stream(
+        spark, table_path(base_dir, "transitions"), read_table(spark, base_dir, "board_columns"),
+        read_table(spark, base_dir, "tasks"), f"{out_dir}/assignee_stats",
+        f"{out_dir}/_checkpoint/assignee_stats", available_now=available_now)]
     saved = (lambda name: f"{model_dir}/{name}") if model_dir else (lambda name: None)
     baseline = models.scoring_baseline(spark, base_dir, saved("baseline"))
     bundle = models.scoring_bundle(spark, base_dir, saved("extended"))
@@ -96,14 +100,13 @@ def start_request_streams(spark: SparkSession, base_dir: str, risk_path: str, pl
         session = batch.sparkSession
         accepted, _ = validate_plan_requests(batch)
         quarantine(batch, batch_id, f"{out_dir}/quarantine")
-        # Computed once per batch, for the requests and their candidates alike.
-        live = live_stats_table(read_board(session, base_dir)).checkpoint()
+        # Read once per batch, for the requests and their candidates alike.
+        live = live_stats.stored_stats(session, f"{out_dir}/assignee_stats").checkpoint()
         own, cands = models.score_plan_requests(session, bundle, accepted, live)
         scored = models.extended_decisions(own, cands, models.AS_OF, None)
         keyed_log.write_batch(_as_scores(scored, "plan"), f"{out_dir}/scores/plan", batch_id,
                               KEYS)
 
-    queries = []
     for name, path, fn in (("risk_requests", risk_path, score_risk),
                            ("plan_requests", plan_path, score_plan)):
         writer = (_request_stream(spark, path, name, files_per_batch).writeStream

@@ -16,7 +16,7 @@ from boardlens.operators import lifecycle as lc
 from boardlens.operators import profiles
 from boardlens.plans.lifecycle import task_history
 from boardlens.sources.board import read_table
-from boardlens.streaming import history, keyed_log, milestones
+from boardlens.streaming import history, keyed_log, live_stats, milestones
 from boardlens.streaming import requests as request_streams
 from tests.conftest import assert_same_rows
 
@@ -94,16 +94,34 @@ def test_live_stats_stream_matches_batch(spark, small_dir):
     moves = _split_moves(spark, small_dir, src)
     board = read_table(spark, small_dir, "board_columns")
     tasks = read_table(spark, small_dir, "tasks")
-    args = dict(tasks=tasks, stats_path=f"{work}/stats", files_per_batch=1)
-    milestones.start_milestone_stream(spark, src, board, f"{work}/ms", f"{work}/ckpt", **args)
+    run = lambda: milestones.start_stats_stream(spark, src, board, tasks, f"{work}/stats", f"{work}/ckpt")
+    run()
     all_moves = _odd_moves(spark, moves, src)
-    milestones.start_milestone_stream(spark, src, board, f"{work}/ms", f"{work}/ckpt", **args)
-    got = keyed_log.current(spark, f"{work}/stats", ["assignee_id"],
-                            milestones.LIVE_STATS_SCHEMA)
+    run()
+    got = live_stats.stored_stats(spark, f"{work}/stats")
     want = profiles.assignee_live_stats(tasks, lc.task_milestones(all_moves, board))
     _same(got, want)
 
 
+def test_moved_finishes_correct_the_sums_in_place(spark):
+    """A batch reads only its own changes and the sums before it, also when it is replayed."""
+    path = f"{tempfile.mkdtemp(prefix='sums-')}/stats"
+    day = 86_400_000_000
+    tasks = spark.createDataFrame(
+        [(1, 7, dt.date(1970, 1, 11)), (2, 7, None), (3, 8, dt.date(1970, 1, 3)), (4, None, None)],
+        "task_id long, assignee_id long, due_date date")
+    batches = [[(1, None, None, 0, 20 * day), (2, None, None, day, 3 * day), (4, None, None, 0, day)],
+               [(3, None, None, 0, None)],
+               [(1, 0, 20 * day, 0, 10 * day), (3, 0, None, 0, 5 * day)]]
+    for n, rows in [*enumerate(batches), (2, batches[2])]:
+        changes = spark.createDataFrame(rows, live_stats._CHANGE)
+        live_stats.add_up(changes, n, tasks, path)
+        if n == 1:
+            assert [tuple(r) for r in live_stats.stored_stats(spark, path).collect()] == [(7, 2, 0.5, 11.0)]
+    got = {tuple(r) for r in live_stats.stored_stats(spark, path).collect()}
+    assert got == {(7, 2, 0.0, 6.0), (8, 1, 1.0, 5.0)}
+
+
 def test_quarantine_over_a_restart_with_retries(spark, small_dir):
     work = tempfile.mkdtemp(prefix="quarantine-")
     rows = read_table(spark, small_dir, "plan_requests")
