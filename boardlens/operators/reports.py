@@ -208,3 +208,22 @@ def board_integrity_report(tasks: DataFrame, transitions: DataFrame,
     return (unpivot(repeats, "transitions")
             .unionByName(unpivot(move_checks, "transitions"))
             .unionByName(unpivot(task_checks, "tasks")))
+
+
+def delay_subtotals(finished: DataFrame) -> DataFrame:
+    """Delays by project, assignee and month of finish, with all subtotals and the grand total.
+
+    ``finished`` has the three columns, is_late, cycle_days and delay_days.  Tasks are summed up
+    once, by all three; the subtotals add up those sums.  ``level`` names the columns that a row
+    is for, which tells tasks without an assignee from a subtotal over all assignees.
+    """
+    keys, sums = ["project_id", "assignee_id", "month"], ["is_late", "cycle_days", "delay_days"]
+    finest = finished.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in sums])
+    names = [F.when(F.grouping(c) == 0, c.removesuffix("_id")) for c in keys]
+    totals = finest.cube(*keys).agg(F.concat_ws(",", *names).alias("level"), F.sum("n").alias("finished_tasks"),
+                                    *[F.sum(c).alias(f"_{c}") for c in sums])
+    mean = lambda c: F.col(f"_{c}") / F.col("finished_tasks")
+    return totals.filter("finished_tasks > 0").select(
+        F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *keys, "finished_tasks",
+        F.col("_is_late").alias("late_tasks"), mean("is_late").alias("late_rate"),
+        mean("cycle_days").alias("avg_cycle_days"), mean("delay_days").alias("avg_delay_days"))
