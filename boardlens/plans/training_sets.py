@@ -15,6 +15,7 @@ from boardlens.operators import encoding, features, profiles, reports, sampling
 from boardlens.operators import lifecycle as lc
 from boardlens.operators.requests import validate_plan_requests
 from boardlens.plans.lifecycle import HISTORY_CTE, LABELLED_TASKS_SQL, MILESTONES_CTE
+from boardlens.plans.requests import VALIDATE_PLAN_REQUESTS_SQL
 from boardlens.sources.board import Board, read_board, read_table
 
 
@@ -126,7 +127,7 @@ SELECT * FROM training"""
 ASSIGNEE_TRAINING_STATS_SQL = "WITH " + TRAINING_CTE + """
 SELECT * FROM stats"""
 
-LIVE_STATS_CTE = MILESTONES_CTE + """,
+_LIVE_CTE = """,
 live AS (
     SELECT t.assignee_id, count(*) AS user_tasks_count,
            avg(CASE WHEN CAST(m.finished_at AS DATE) > t.due_date THEN 1.0 ELSE 0.0 END)
@@ -138,7 +139,7 @@ live AS (
     GROUP BY t.assignee_id
 )"""
 
-ASSIGNEE_LIVE_STATS_SQL = "WITH " + LIVE_STATS_CTE + """
+ASSIGNEE_LIVE_STATS_SQL = "WITH " + MILESTONES_CTE + _LIVE_CTE + """
 SELECT * FROM live"""
 
 LABEL_DISTRIBUTION_SQL = "WITH " + TRAINING_CTE + """
@@ -240,18 +241,7 @@ enc AS (
 )"""
 
 def _table_vectors_sql(media_extra: str, nonzero: bool) -> str:
-    live = """,
-live AS (
-    SELECT t.assignee_id, count(*) AS user_tasks_count,
-           avg(CASE WHEN CAST(m.finished_at AS DATE) > t.due_date THEN 1.0 ELSE 0.0 END)
-               AS user_delay_rate,
-           avg(CAST(date_sub('day', m.started_at, m.finished_at) AS DOUBLE))
-               AS user_avg_days_real
-    FROM tasks t JOIN milestones m USING (task_id)
-    WHERE t.assignee_id IS NOT NULL AND m.finished_at IS NOT NULL
-    GROUP BY t.assignee_id
-)"""
-    body = ("WITH " + TRAINING_CTE + live + _TABLE_ENC.format(media_extra=media_extra)
+    body = ("WITH " + TRAINING_CTE + _LIVE_CTE + _TABLE_ENC.format(media_extra=media_extra)
             + ", long AS (" + _BASE_LONG.format(key="task_id", points="points",
                                                   estimated="points") + ")")
     return body + "\nSELECT * FROM long" + (" WHERE value <> 0" if nonzero else "")
@@ -261,6 +251,21 @@ TABLE_FEATURE_VECTORS_SQL = _table_vectors_sql("", nonzero=False)
 EXPLAIN_FEATURES_SQL = _table_vectors_sql(
     "OR t.priority IS NULL OR t.priority NOT IN ('Alta', 'Baja', 'Media')", nonzero=True)
 
+SERVING_FEATURE_VECTORS_SQL = "WITH " + TRAINING_CTE + _LIVE_CTE + """,
+accepted AS (""" + VALIDATE_PLAN_REQUESTS_SQL + """),
+enc AS (
+    SELECT r.request_id, CAST(r.points AS DOUBLE) AS points,
+           CAST(r.estimated_days AS DOUBLE) AS estimated_days,
+           CAST(length(r.title || ' ' || r.description) AS DOUBLE) AS text_length,
+           coalesce(CAST(l.user_tasks_count AS DOUBLE), 0.0) AS user_tasks_count,
+           coalesce(l.user_delay_rate, 0.0) AS user_delay_rate,
+           coalesce(l.user_avg_days_real, 0.0) AS user_avg_days_real,
+           CASE WHEN r.priority = 'Alta' THEN 1.0 ELSE 0.0 END AS p_alta,
+           CASE WHEN r.priority = 'Baja' THEN 1.0 ELSE 0.0 END AS p_baja,
+           CASE WHEN r.priority IN ('Alta', 'Baja') THEN 0.0 ELSE 1.0 END AS p_media, v.slot
+    FROM accepted r LEFT JOIN live l USING (assignee_id) LEFT JOIN vocab v USING (assignee_id)
+)""" + _BASE_LONG.format(key="request_id", points="points", estimated="estimated_days")
+
 
 # Jobs ---------------------------------------------------------------------------------
 

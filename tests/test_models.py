@@ -10,10 +10,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from boardlens.ml.forest import ForestParams, fit_calibrated
 from boardlens.ml.regressor import RegressorParams, fit_effort_regressor
 from boardlens.operators import lifecycle as lc
+from boardlens.operators import metrics
 from boardlens.operators.requests import validate_plan_requests
 from boardlens.plans import models
 from boardlens.sources.board import read_table
@@ -189,6 +192,35 @@ def test_regressor_does_not_depend_on_partitions(spark, small_dir):
         assert abs(one.weights[name] - two.weights[name]).max(initial=0) < 1e-9
 
 
+def test_baseline_beats_calling_every_task_late(spark, small_dir):
+    row = models.train_baseline_model(spark, small_dir).first()
+    late = row["n_late"] / row["n_rows"]
+    assert row["f1_late"] > 2 * late / (1 + late)
+
+
+def test_plain_forest_ranks_late_tasks_higher(spark, mid_dir):
+    assert metrics.auc(models.train_forest(spark, mid_dir)) >= 0.6
+
+
+def test_uncalibrated_forest_where_a_fold_is_empty(spark, small_dir):
+    train = models.prepare_extended(spark, small_dir).train.withColumn("fold", F.col("task_id") % 2)
+    model = fit_calibrated(train, 3, ForestParams(num_trees=5, max_depth=3))
+    assert not model.calibrated and len(model.forests) == 1
+    low, high = model.risk(train).agg(F.min("risk"), F.max("risk")).first()
+    assert 0 <= low < high <= 1
+
+
+def test_training_needs_enough_rows_and_both_classes(spark, small_dir, tmp_path):
+    """Without moves no task is finished: nothing to train on, and none is late."""
+    for name in models.MODEL_TABLES:
+        table = read_table(spark, small_dir, name)
+        table.limit(0 if name == "transitions" else 10**6).write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(ValueError, match="at least 10"):
+        models.train_extended_models(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="both classes"):
+        models.train_baseline_model(spark, str(tmp_path))
+
+
 def test_regressor_shards_follow_the_rows(spark, small_dir):
     """Small shards use all rows and still beat the mean."""
     prep = models.prepare_extended(spark, small_dir)

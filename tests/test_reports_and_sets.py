@@ -36,6 +36,7 @@ CASES = [
     ("tfidf_vectors", tjobs.tfidf_vectors, tjobs.TFIDF_VECTORS_SQL),
     ("extended_feature_vectors", tjobs.extended_feature_vectors,
      tjobs.EXTENDED_FEATURE_VECTORS_SQL),
+    ("serving_feature_vectors", tjobs.serving_feature_vectors, tjobs.SERVING_FEATURE_VECTORS_SQL),
     ("table_feature_vectors", tjobs.table_feature_vectors, tjobs.TABLE_FEATURE_VECTORS_SQL),
     ("explain_features", tjobs.explain_features, tjobs.EXPLAIN_FEATURES_SQL),
 ]
