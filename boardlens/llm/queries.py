@@ -120,9 +120,10 @@ def near_copies_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def probability_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every text; a tenth of the documents teaches nothing."""
     fold = bucket("doc_id", 10)
-    docs = read(spark, base_dir, "documents").select("doc_id", "text", (fold == 0).alias("held_out"))
-    model = text_probability.learn(docs.select(
-        "text", F.when(F.col("held_out"), 0).when(fold == 1, 2).otherwise(1).alias("part")))
+    docs = read(spark, base_dir, "documents").select(
+        "doc_id", "text", (fold == 0).alias("held_out"),
+        F.when(fold == 0, 0).when(fold == 1, 2).otherwise(1).alias("part"))
+    model = text_probability.learn(docs)
     return text_probability.score_texts(docs, model).select(
         "doc.doc_id", "doc.held_out", "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

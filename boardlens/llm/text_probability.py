@@ -1,17 +1,21 @@
-"""Probability of texts under an n-gram language model with deleted interpolation.
+"""Probability of texts under a word n-gram model with deleted interpolation.
 
-A text is a row of words and an end.  A word's probability mixes its share of all training
-words with the probability of its spelling.  Words that training did not see are one kind, the
-unknown word; it has what the spelling leaves.  The spelling is an n-gram model of bytes: maximum-likelihood estimates after the last 0, 1, 2, 3 and 5 bytes of the
-word, and a uniform one.  Their mixture weights depend on how often the longest context was
-seen.  All weights are learned by expectation-maximisation: estimates come from one part of
-the training texts, the counts that judge them from the other, the held-out part.  The final
-estimates use both parts.
+A text is a row of words and an end.  A token's probability mixes maximum-likelihood estimates
+after the last two tokens, after the last one, and of the word alone.  The weights depend on how
+often the context was seen.  They are learned by expectation-maximisation: estimates come from
+one part of the training texts, the counts that judge them from the other, the held-out part.
+The final estimates use both parts.
 
-Counts cover all training texts.  Contexts of two bytes and more are filed in 2 ** 14 classes
-by a hash, which keeps the byte tables small at any corpus size and the probabilities proper.
-Words are counted by 64-bit hashes.  The most frequent words' values go to all executors; the
-other words of a text meet theirs in a join.
+A word alone mixes its share of all training words with the probability of its spelling, an
+n-gram model of bytes of the same kind.  Words that training did not see are one kind, the
+unknown word; it has what the spelling leaves.
+
+Counts cover every word, pair and triple of all training texts.  Texts are handled in blocks.  A
+block sends its distinct n-grams as sorted hashes, packed as the gaps between them, to the tasks
+that count a range of hashes, and gets their counts back in the same order.  So no n-gram
+travels as a row of its own, and none is sent twice from a block.  Hashes of pairs and triples are
+just long enough for the corpus: fewer than one in a thousand shares its count with another.
+Byte contexts of two bytes and more are filed in 2 ** 14 classes.
 
 Words are separated by ASCII white space; A-Z count as a-z.  Null is the empty text: an end.
 """
@@ -24,19 +28,22 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from boardlens.llm.arrays import (HASH_BASE, list_array, mixed, row_slices, span_hashes, spans,
-                                  text_bytes, word_spans)
-from boardlens.session import ensure_checkpoint_dir, scratch_path
+from boardlens.llm.arrays import (HASH_BASE, mixed, row_slices, span_hashes, spans, text_bytes,
+                                  word_spans)
+from boardlens.session import scratch_path
 
 CONTEXTS = (0, 1, 2, 3, 5)
 CLASS_BITS = 14
 ADDED = 0.1                  # added to every count in the simple estimate
-FREQUENT_WORDS = 100_000     # words whose values are broadcast
+ORDERS = 3                   # words, pairs and triples
+BLOCK_BYTES = 16_000_000     # text of a block to aim at
 EM_STEPS = 40
-ROUGH, FINE = 4, 8           # bits of a rounded probability: 16 or 256 steps down to 2 ** -32
+ROUGH, MIDDLE, FINE = 4, 5, 8    # bits of a rounded probability: 16 to 256 steps down to 2 ** -32
 END = b""                    # the end of a text, spelled as a word of no bytes
 
 _SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -66,10 +73,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(counts)
             hashes = span_hashes(data, begins, ends)
             distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-            lengths = (ends - begins)[at]
-            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            words = pa.Array.from_buffers(pa.binary(), len(at), [
-                None, pa.py_buffer(offsets), pa.py_buffer(data[spans(begins[at], lengths)])])
+            words = binary_array(data, begins[at], ends[at])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(distinct.view(np.int64)), words]
                 + [pa.array(np.bincount(which[rows == k], minlength=len(at))) for k in range(3)],
@@ -181,32 +185,49 @@ def mixture_weights(held_out: DataFrame, models: int, groups: int, bits: int) ->
     return weights
 
 
+@dataclass
+class WordChances:
+    """Probabilities of single words: shares of the training words, mixed with the spelling."""
+
+    spelling: Spelling
+    known: float             # weight of the shares
+    left: float              # what the spelling leaves to the unknown word
+    tokens: int
+    texts: int
+
+    def of(self, words: pa.Array, seen: np.ndarray) -> np.ndarray:
+        spelled = np.full(len(words), self.left)
+        at = np.flatnonzero(seen)
+        spelled[at] = 10 ** self.spelling.log10(words.take(pa.array(at)))
+        return self.known * seen / max(1, self.tokens) + (1 - self.known) * spelled
+
+
 @dataclass
 class TextModel:
-    """Values of all words, and totals of the training texts."""
+    """Totals of the training texts, and the word probabilities without and with the held-out part."""
 
-    words: DataFrame         # hash, n, simple and score
     tokens: int
     distinct: int
+    drafted: Broadcast
+    final: Broadcast
 
 
 def learn(texts: DataFrame) -> TextModel:
-    """The model of texts given by columns text and part: 1 and 2 train, the latter held out
-    while weights are learned; words of part 0 only get their values."""
+    """Word probabilities from texts given by columns text and part: 1 and 2 train, the latter
+    held out while weights are learned; part 0 teaches nothing."""
     spark = texts.sparkSession
     ends = texts.groupBy().agg(F.count_if(F.expr("part = 1")), F.count_if(F.expr("part = 2"))).first()
     end = spark.createDataFrame([(END_HASH, bytearray(END), 0, *ends)],
                                 "hash long, word binary, unseen long, fit long, tune long")
     path = scratch_path(spark, "words")
-    (texts.select("text", "part").mapInArrow(count_words, end.schema).union(end)
+    (texts.filter("part > 0").select("text", "part").mapInArrow(count_words, end.schema).union(end)
      .groupBy("hash", "word").agg(*[F.sum(c).alias(c) for c in ("fit", "tune")])
-     .write.parquet(path))
+     .filter("fit + tune > 0").write.parquet(path))
     words = spark.read.parquet(path)
-    total = words.select(F.sum("fit"), F.sum(F.col("fit") + F.col("tune")),
-                         F.count_if(F.expr("fit + tune > 0"))).first()
+    total = words.select(F.sum("fit"), F.sum(F.col("fit") + F.col("tune")), F.count(F.lit(1))).first()
     fitted, tokens, distinct = (int(x or 0) for x in total)
 
-    cells = (words.filter("fit + tune > 0").mapInArrow(count_spelling, "cell int, fit long, both long")
+    cells = (words.mapInArrow(count_spelling, "cell int, fit long, both long")
              .groupBy("cell").agg(F.sum("fit").alias("fit"), F.sum("both").alias("both")).toPandas())
     at = cells["cell"].to_numpy(np.int64)
     draft = spark.sparkContext.broadcast(Spelling(at, cells["fit"].to_numpy()))
@@ -218,88 +239,209 @@ def learn(texts: DataFrame) -> TextModel:
                          ROUGH)
 
     held_out = words.filter("tune > 0")
-    models = len(CONTEXTS) + 1
-    weights = mixture_weights(held_out.mapInArrow(judge_spelling, "code long, n double"), models,
-                              32, ROUGH)
+    weights = mixture_weights(held_out.mapInArrow(judge_spelling, "code long, n double"),
+                              len(CONTEXTS) + 1, 32, ROUGH)
     drafted, final = (spark.sparkContext.broadcast(Spelling(at, cells[c].to_numpy(), weights))
                       for c in ("fit", "both"))
 
-    def spelled(by):
-        return F.pow(F.lit(10.0), F.arrow_udf(lambda w: pa.array(by.value.log10(w)), "double")("word"))
-
-    def unknown(by, seen: str) -> float:
+    def left(by, seen: str) -> float:
         """What the spelling leaves to words that are not among the seen ones."""
-        return 1 - float(words.filter(seen).select(F.sum(spelled(by))).first()[0] or 0)
+        spelled = F.arrow_udf(lambda w: pa.array(10 ** by.value.log10(w)), "double")("word")
+        return 1 - float(words.filter(seen).select(F.sum(spelled)).first()[0] or 0)
 
-    left = unknown(drafted, "fit > 0")
+    draft_left = left(drafted, "fit > 0")
 
     def judge_words(batches):
         for batch in batches:
             seen = np.asarray(batch["fit"])
-            spelling = np.where(seen > 0, 10 ** drafted.value.log10(batch["word"]), left)
+            spelling = np.where(seen > 0, 10 ** drafted.value.log10(batch["word"]), draft_left)
             yield judged(np.stack([seen / max(1, fitted), spelling]), np.zeros(len(seen)),
                          np.asarray(batch["tune"]), FINE)
 
     known = float(mixture_weights(held_out.mapInArrow(judge_words, "code long, n double"),
                                   2, 1, FINE)[0, 0])
-    n = F.col("n")
-    spelling = F.when(n > 0, F.col("spelled")).otherwise(unknown(final, "fit + tune > 0"))
-    ensure_checkpoint_dir(spark)
-    valued = words.select(
-        "hash", (F.col("fit") + F.col("tune")).alias("n"), spelled(final).alias("spelled")).select(
-        "hash", "n", F.log10(n + ADDED).alias("simple"),
-        F.log10(known * n / max(1, tokens) + (1 - known) * spelling).alias("score"))
-    return TextModel(valued.checkpoint(), tokens, distinct)
-
-
-def score_texts(docs: DataFrame, model: TextModel, text: str = "text") -> DataFrame:
-    """All columns of ``docs`` in the struct ``doc``, with n_tokens, n_known, base_score (of
-    smoothed word counts) and score (of the model), both log10 probabilities."""
-    spark = docs.sparkSession
-    frequent = (model.words.orderBy(F.desc("n"), "hash").limit(FREQUENT_WORDS).toPandas()
-                .sort_values("hash"))
-    shared = spark.sparkContext.broadcast([frequent[c].to_numpy()
-                                           for c in ("hash", "n", "simple", "score")])
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        hashes, n, simple, score = shared.value
-        columns, rest, rest_counts = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    share = spark.sparkContext.broadcast
+    return TextModel(
+        tokens, distinct, share(WordChances(drafted.value, known, draft_left, fitted, ends[0])),
+        share(WordChances(final.value, known, left(final, "true"), tokens, sum(ends))))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: equal places of all numbers stand together, then zstd."""
+    places = np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(places.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, n).T).view(np.uint64).ravel()
+
+
+class Block:
+    """Tokens of some texts, each with its number among the distinct n-grams that end there."""
+
+    def __init__(self, texts: pa.Array, bits: int):
+        tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        end = np.int64(END_HASH).astype(np.uint64)
+        hashes, words = [np.array([end])], [pa.array([END], pa.binary())]
         for data, begins, ends, counts in text_words(texts):
-            words = span_hashes(data, begins, ends).view(np.int64)
-            row = np.repeat(np.arange(len(counts)), counts)
-            at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-            found = hashes[at] == words
-            values = [np.bincount(row[found], v[at[found]], minlength=len(counts))
-                      for v in (n > 0, simple, score)]
-            columns.append(np.stack([counts, *values]))
-            rest.append(words[~found])
-            rest_counts.append(np.bincount(row[~found], minlength=len(counts)))
-        count, known, simple, score = (np.concatenate(columns, axis=1) if columns
-                                       else np.zeros((4, 0)))
-        return pa.StructArray.from_arrays(
-            [pa.array(count.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(simple),
-             pa.array(score), list_array(np.concatenate(rest), np.concatenate(rest_counts), pa.int64())],
-            ["count", "known", "simple", "score", "rest"])
-
-    kind = "count long, known long, simple double, score double, rest array<long>"
-    rows = docs.select(
-        # Stored with the rows, so the numbers stay as they are.
-        F.monotonically_increasing_id().alias("row"), F.struct(*_rest(docs, text)).alias("doc"),
-        F.arrow_udf(look_up, kind)(text).alias("s")).select("row", "doc", "s.*").checkpoint()
-    rest = (rows.select("row", F.explode("rest").alias("hash"))
-            .groupBy("row", "hash").agg(F.count(F.lit(1)).alias("times"))
-            .join(model.words, "hash").groupBy("row").agg(
-                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                F.sum(F.col("times") * F.col("simple")).alias("more_simple"),
-                F.sum(F.col("times") * F.col("score")).alias("more_score")))
-    end = model.words.filter(F.col("hash") == END_HASH).first()
-    plus = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
-    tokens = F.col("count") + 1
+            found = span_hashes(data, begins, ends)
+            distinct, at = np.unique(found, return_index=True)
+            hashes.append(distinct)
+            words.append(binary_array(data, begins[at], ends[at]))
+            tokens.append(np.insert(found, np.cumsum(counts), end))
+            sizes.append(counts + 1)
+        token, self.sizes = np.concatenate(tokens), np.concatenate(sizes)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        _, at = np.unique(np.concatenate(hashes), return_index=True)
+        self.words = pa.concat_arrays(words).take(pa.array(at))
+        self.grams, self.which, gram, before = [], [], token, token
+        for order in range(ORDERS):
+            if order:    # the token ``order`` places back, or 0 before the text
+                before = self.shifted(before, 0)
+                gram = mixed(gram * HASH_BASE + before + np.uint64(order))
+            short = gram >> np.uint64(64 - bits) if order else gram
+            distinct, which = np.unique(short, return_inverse=True)
+            self.grams.append(distinct)
+            self.which.append(which.astype(np.int32))
+
+    def shifted(self, values: np.ndarray, start) -> np.ndarray:
+        """Each token's value moved to the next token; ``start`` for the first of a text."""
+        moved = np.roll(values, 1)
+        moved[self.first] = start
+        return moved
+
+    def estimates(self, seen: list[np.ndarray], words: WordChances) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's probability by every order, and the frequency class of its context.
+
+        ``seen`` has the training count of every distinct n-gram.  A context that training did
+        not see leaves it to the shorter one.
+        """
+        found = [words.of(self.words, seen[0])[self.which[0]]]
+        frequency = np.zeros(len(self.which[0]), np.int64)
+        for order in range(1, ORDERS):
+            context = self.shifted(seen[order - 1][self.which[order - 1]], words.texts)
+            known = context > 0
+            share = seen[order][self.which[order]] / np.maximum(context, 1)
+            found.append(np.where(known, np.minimum(share, 1), found[-1]))
+            frequency[known] = 32 * (order - 1) + np.minimum(np.log2(context[known]), 30).astype(int) + 1
+        return np.stack(found), frequency
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Total of each text's tokens."""
+        return np.add.reduceat(values, self.first) if len(self.first) else np.zeros(0)
+
+
+def binary_array(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(ends - begins)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(begins), [
+        None, pa.py_buffer(offsets), pa.py_buffer(data[spans(begins, ends - begins)])])
+
+
+ASKED = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("order", pa.int32()),
+                   ("range", pa.int32()), ("n", pa.int64()), ("grams", pa.binary()),
+                   ("times", pa.binary())])
+ANSWERED = pa.schema([("block", pa.int64()), ("order", pa.int32()), ("range", pa.int32()),
+                      ("n", pa.int64()), ("fit", pa.binary()), ("both", pa.binary())])
+
+
+def ask(bits: int, ranges: int):
+    """A function on a block's texts: its distinct n-grams and their counts by ranges of hashes."""
+    def of_block(rows: pa.Table) -> pa.Table:
+        block, out = Block(rows["text"].combine_chunks(), bits), []
+        number, part = rows["block"][0].as_py(), rows["part"][0].as_py()
+        for order, (grams, which) in enumerate(zip(block.grams, block.which)):
+            times = np.bincount(which, minlength=len(grams))
+            width = 2 ** (bits if order else 64) // ranges + 1
+            edges = np.searchsorted(grams, np.array([i * width for i in range(1, ranges)], np.uint64))
+            for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(grams)])):
+                if a < b:
+                    gaps = np.diff(grams[a:b], prepend=np.uint64(0))
+                    out.append((number, part, order, i, b - a, packed(gaps), packed(times[a:b])))
+        return pa.table(list(map(list, zip(*out))), schema=ASKED)
+    return of_block
+
+
+def answer(rows: pa.Table) -> pa.Table:
+    """Training counts of all n-grams in a range of hashes, for each block that asked for them."""
+    sizes, parts = np.asarray(rows["n"]), np.asarray(rows["part"])
+    grams, times = (np.concatenate([f(unpacked(x.as_py(), n)) for x, n in zip(rows[c], sizes)])
+                    for c, f in (("grams", np.cumsum), ("times", np.asarray)))
+    distinct, which = np.unique(grams, return_inverse=True)
+    part = np.repeat(parts, sizes)
+    fit, tune = (np.bincount(which, times * (part == p), minlength=len(distinct)) for p in (1, 2))
+    ends = np.cumsum(sizes)
+    asked = [which[b - n:b] for b, n in zip(ends, sizes)]
+    # Only held-out texts are judged without their own counts.
+    return pa.table([rows["block"], rows["order"], rows["range"], rows["n"],
+                     pa.array([packed(fit[w]) if p == 2 else None for w, p in zip(asked, parts)], pa.binary()),
+                     pa.array([packed((fit + tune)[w]) for w in asked], pa.binary())], schema=ANSWERED)
+
+
+def counts_of(answers: pa.Table, column: str) -> list[np.ndarray]:
+    """Training counts of a block's distinct n-grams, order by order."""
+    found = [[np.zeros(0)] for _ in range(ORDERS)]
+    for row in answers.select(["order", "range", "n", column]).sort_by(
+            [("order", "ascending"), ("range", "ascending")]).to_pylist():
+        found[row["order"]].append(unpacked(row[column], row["n"]).astype(float))
+    return [np.concatenate(f) for f in found]
+
+
+def score_texts(docs: DataFrame, model: TextModel, text: str = "text", part: str = "part"
+                ) -> DataFrame:
+    """All columns of ``docs`` but the text in the struct ``doc``, with n_tokens, n_known, base_score
+    (of smoothed word counts) and score (of the model), both log10 probabilities.
+
+    ``docs`` holds the texts that the model learned from, told by ``part`` as there, and those to be
+    scored only.
+    """
+    spark = docs.sparkSession
+    parts = F.coalesce(F.col(part), F.lit(0)).cast("int")
+    sizes = dict(docs.groupBy(parts).agg(F.sum(F.octet_length(text))).collect())
+    blocks = {p: 1 + int(n or 0) // BLOCK_BYTES for p, n in sizes.items()}
+    ranges = max(1, sum(blocks.values()))
+    bits = min(64, 12 + max(model.tokens, sum(int(n or 0) for n in sizes.values()) // 4).bit_length())
+    # Rows are told apart by all their columns, so that copies of a text spread over blocks.
+    in_part = F.lit(1)
+    for p, n in blocks.items():
+        in_part = F.when(parts == p, n).otherwise(in_part)
+    number = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]), in_part) * 3 + parts
+    rows = docs.select(F.struct(*_rest(docs, text)).alias("doc"), F.col(text).alias("text"),
+                       parts.alias("part"), number.cast("long").alias("block"))
+
+    path = scratch_path(spark, "counts")
+    (rows.select("block", "part", "text").groupBy("block").applyInArrow(
+        ask(bits, ranges), "block long, part int, order int, range int, n long, grams binary, times binary")
+     .groupBy("order", "range").applyInArrow(
+        answer, "block long, order int, range int, n long, fit binary, both binary").write.parquet(path))
+    answers = spark.read.parquet(path)
+
+    def judge(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        block = Block(texts["text"].combine_chunks(), bits)
+        found, frequency = block.estimates(counts_of(counts, "fit"), model.drafted.value)
+        return pa.Table.from_batches([judged(found, frequency, np.ones(len(frequency)), MIDDLE)])
+
+    held_out = (rows.filter("part = 2").select("block", "text").groupBy("block")
+                .cogroup(answers.filter("fit is not null").groupBy("block")))
+    weights = mixture_weights(held_out.applyInArrow(judge, "code long, n double"), ORDERS,
+                              32 * (ORDERS - 1), MIDDLE)
     whole = float(np.log10(model.tokens + ADDED * (model.distinct + 1)))
-    return rows.join(rest, "row", "left").select(
-        "doc", tokens.alias("n_tokens"), (plus("known") + int(end["n"] > 0)).alias("n_known"),
-        (plus("simple") + end["simple"] - tokens * whole).alias("base_score"),
-        (plus("score") + end["score"]).alias("score"))
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        block, seen = Block(texts["text"].combine_chunks(), bits), counts_of(counts, "both")
+        found, frequency = block.estimates(seen, model.final.value)
+        mix = (weights[frequency].T * found).sum(axis=0)
+        simple = block.sums(np.log10(seen[0] + ADDED)[block.which[0]]) - block.sizes * whole
+        known = block.sums((seen[0] > 0).astype(np.int64)[block.which[0]])
+        return pa.table([texts["doc"], pa.array(block.sizes), pa.array(known), pa.array(simple),
+                         pa.array(block.sums(np.log10(mix)))],
+                        ["doc", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = StructType([rows.schema["doc"], *[StructField(c, LongType()) for c in ("n_tokens", "n_known")],
+                       *[StructField(c, DoubleType()) for c in ("base_score", "score")]])
+    return (rows.select("block", "doc", "text").groupBy("block")
+            .cogroup(answers.select("block", "order", "range", "n", "both").groupBy("block"))
+            .applyInArrow(score, kind))
 
 
 def _rest(docs: DataFrame, text: str) -> list[Column]:
