@@ -41,7 +41,8 @@ CONTEXTS = (0, 1, 2, 3, 5)
 CLASS_BITS = 14
 ADDED = 0.1                  # added to every count in the simple estimate
 ORDERS = 3                   # words, pairs and triples
-BLOCK_BYTES = 16_000_000     # text of a block to aim at
+BLOCK_BYTES = 8_000_000     # text of a block to aim at
+SPELLED_WORDS = 20_000       # words spelled at once inside a task
 EM_STEPS = 40
 ROUGH, MIDDLE, FINE = 4, 5, 8    # bits of a rounded probability: 16 to 256 steps down to 2 ** -32
 END = b""                    # the end of a text, spelled as a word of no bytes
@@ -148,10 +149,21 @@ class Spelling:
 
     def log10(self, words: pa.Array) -> np.ndarray:
         """Log probability of each word's bytes and closing mark."""
-        cells, word = spell(words)
-        found, frequency = self.estimates(cells)
-        mix = (self.weights[frequency].T * found).sum(axis=0)
-        return np.bincount(word, np.log10(mix), minlength=len(words))
+        out = [np.zeros(0)]
+        for first in range(0, len(words), SPELLED_WORDS):
+            part = words.slice(first, SPELLED_WORDS)
+            cells, word = spell(part)
+            mix = mixture(self.weights, *self.estimates(cells))
+            out.append(np.bincount(word, np.log10(mix), minlength=len(part)))
+        return np.concatenate(out)
+
+
+def mixture(weights: np.ndarray, estimates: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Estimates mixed by the weights of their group."""
+    total = np.zeros(len(group))
+    for of_model, estimate in zip(weights.T, estimates):
+        total += of_model[group] * estimate
+    return total
 
 
 def judged(estimates: np.ndarray, group: np.ndarray, count: np.ndarray, bits: int
@@ -278,7 +290,7 @@ def unpacked(data: bytes, n: int) -> np.ndarray:
 
 
 class Block:
-    """Tokens of some texts, each with its number among the distinct n-grams that end there."""
+    """Tokens of some texts, as hashes of the n-grams of each order that end there."""
 
     def __init__(self, texts: pa.Array, bits: int):
         tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -295,15 +307,17 @@ class Block:
         self.first = np.cumsum(self.sizes) - self.sizes
         _, at = np.unique(np.concatenate(hashes), return_index=True)
         self.words = pa.concat_arrays(words).take(pa.array(at))
-        self.grams, self.which, gram, before = [], [], token, token
+        self.grams, gram, before = [], token, token
         for order in range(ORDERS):
             if order:    # the token ``order`` places back, or 0 before the text
                 before = self.shifted(before, 0)
                 gram = mixed(gram * HASH_BASE + before + np.uint64(order))
-            short = gram >> np.uint64(64 - bits) if order else gram
-            distinct, which = np.unique(short, return_inverse=True)
-            self.grams.append(distinct)
-            self.which.append(which.astype(np.int32))
+            self.grams.append(gram >> np.uint64(64 - bits) if order else gram)
+
+    @cached_property
+    def which(self) -> list[np.ndarray]:
+        """Each token's number among the distinct n-grams, order by order."""
+        return [np.unique(g, return_inverse=True)[1].astype(np.int32) for g in self.grams]
 
     def shifted(self, values: np.ndarray, start) -> np.ndarray:
         """Each token's value moved to the next token; ``start`` for the first of a text."""
@@ -350,8 +364,8 @@ def ask(bits: int, ranges: int):
     def of_block(rows: pa.Table) -> pa.Table:
         block, out = Block(rows["text"].combine_chunks(), bits), []
         number, part = rows["block"][0].as_py(), rows["part"][0].as_py()
-        for order, (grams, which) in enumerate(zip(block.grams, block.which)):
-            times = np.bincount(which, minlength=len(grams))
+        for order, tokens in enumerate(block.grams):
+            grams, times = np.unique(tokens, return_counts=True)
             width = 2 ** (bits if order else 64) // ranges + 1
             edges = np.searchsorted(grams, np.array([i * width for i in range(1, ranges)], np.uint64))
             for i, (a, b) in enumerate(zip([0, *edges], [*edges, len(grams)])):
@@ -400,7 +414,7 @@ def score_texts(docs: DataFrame, model: TextModel, text: str = "text", part: str
     sizes = dict(docs.groupBy(parts).agg(F.sum(F.octet_length(text))).collect())
     blocks = {p: 1 + int(n or 0) // BLOCK_BYTES for p, n in sizes.items()}
     ranges = max(1, sum(blocks.values()))
-    bits = min(64, 12 + max(model.tokens, sum(int(n or 0) for n in sizes.values()) // 4).bit_length())
+    bits = min(64, 10 + max(model.tokens, sum(int(n or 0) for n in sizes.values()) // 4).bit_length())
     # Rows are told apart by all their columns, so that copies of a text spread over blocks.
     in_part = F.lit(1)
     for p, n in blocks.items():
@@ -430,7 +444,7 @@ def score_texts(docs: DataFrame, model: TextModel, text: str = "text", part: str
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         block, seen = Block(texts["text"].combine_chunks(), bits), counts_of(counts, "both")
         found, frequency = block.estimates(seen, model.final.value)
-        mix = (weights[frequency].T * found).sum(axis=0)
+        mix = mixture(weights, found, frequency)
         simple = block.sums(np.log10(seen[0] + ADDED)[block.which[0]]) - block.sizes * whole
         known = block.sums((seen[0] > 0).astype(np.int64)[block.which[0]])
         return pa.table([texts["doc"], pa.array(block.sizes), pa.array(known), pa.array(simple),
