@@ -1,12 +1,14 @@
 """Personal data in texts: fixed forms, and values that share their context.
 
 E-mail addresses, IP addresses, card and phone numbers have forms of their own.  Other
-identifiers are told by what stands before them, as in ``name = value``.  Which names
-matter is learned from the corpus itself: the seeds are values of the fixed forms and
-long hexadecimal keys.  Names and values form a graph.  In each step a name's confidence
-is the mean belief in its distinct values, and a value is believed as much as its best
-name; seeds stay certain.  All values of names that end up confident are identifiers,
-whatever their form.
+identifiers are told by what stands before them: a name and a sign, as in ``name = value``,
+or two plain words, as in ``passport number X1234567``.  Which of these patterns matter is
+learned from the corpus itself: the seeds are values of the fixed forms and long hexadecimal
+keys.  Patterns and values form a graph.  In each step a pattern's confidence is the mean
+belief in its distinct values.  Seeds are certain; other values are believed through the
+confident patterns that they also follow, never through the one that is judged.  So each step
+can reach patterns that share no value with a seed.  All values of patterns that end up
+confident are identifiers, whatever their form.
 
 Places count code points from 0, the end excluded.  Null counts as the empty text.  Each
 input row gives one row, repeated keys included.
@@ -21,9 +23,9 @@ from boardlens.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "other"
-STEPS = 3
-CONFIDENCE = 0.5             # belief from which a name's values are taken
-LEAST_SEEDS = 3              # distinct certain values that a name needs
+STEPS = 4
+CONFIDENCE = 0.5             # belief from which a value counts, and a pattern's values are taken
+LEAST_VALUES = 3             # distinct believed values that a pattern needs
 
 # The fixed forms.  A match can only begin where a run of its characters does, or where
 # the last match ended; saying so, and giving nothing back, keeps long runs linear.
@@ -41,6 +43,9 @@ KEY = "[0-9a-fA-F]{32,}"
 
 NAME = r"(?<![\p{L}_])[\p{L}_]{2,30}+\x20?[=:#]\x20?[\"']?"
 VALUE = r"[^\s\"',;]{4,}"
+# After plain words, only what holds a digit or an at sign can be an identifier.
+WORDS = r"(?<![\p{L}_])\p{L}{2,30}+\x20\p{L}{2,30}+\x20"
+CODE = r"(?![\p{L}_]++\x20?[=:#])(?=[^\s\"',;0-9@]*+[0-9@])[^\s\"',;]{3,}[^\s\"',;.:!?)]"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -99,35 +104,39 @@ def fixed_forms(text: Column) -> Column:
 
 
 def named_values(text: Column) -> Column:
-    """Values that follow a name and a sign: name, value, start and end."""
+    """Values that follow a name and a sign, or two words: name (or words), value, start and end."""
     def parts(m):
-        name = F.regexp_extract(m["value"], NAME, 0)
-        return F.struct(F.lower(F.regexp_extract(name, r"[\p{L}_]+", 0)).alias("name"),
+        name = F.regexp_extract(m["value"], f"^(?:{NAME}|{WORDS})", 0)
+        return F.struct(F.lower(F.regexp_extract(name, r"[\p{L}_]+(?:\x20\p{L}+)?", 0)).alias("name"),
                         F.substr(m["value"], F.length(name) + 1).alias("value"),
                         (m["start"] + F.length(name)).alias("start"), m["end"].alias("end"))
 
-    return F.when(text.rlike("[=:#]"), F.transform(matches(text, NAME + VALUE), parts))
+    return F.when(text.rlike("[=:#0-9@]"),
+                  F.transform(matches(text, f"{NAME}{VALUE}|{WORDS}{CODE}"), parts))
 
 
 def confident_names(values: DataFrame) -> DataFrame:
-    """Names whose values are identifiers, from rows of name and value."""
+    """Patterns whose values are identifiers, from rows of name and value."""
     certain = F.lit(False)
     for kind, pattern in FORMS.items():
         certain = certain | (F.col("value").rlike(f"^(?:{pattern})$") & is_valid(kind, F.col("value")))
     certain = certain | F.col("value").rlike(f"^{KEY}$")
-    graph = (values.select("name", "value").distinct()
-             .withColumn("seed", certain)
-             .withColumn("belief", F.col("seed").cast("double")).checkpoint())
-    names = None
-    for _ in range(STEPS):
-        names = (graph.groupBy("name")
-                 .agg(F.avg("belief").alias("confidence"), F.count_if("seed").alias("seeds"))
-                 .filter(F.col("seeds") >= LEAST_SEEDS).drop("seeds"))
-        best = (graph.join(names, "name").groupBy("value").agg(F.max("confidence").alias("best")))
-        graph = (graph.join(best, "value", "left")
-                 .withColumn("belief", F.when(F.col("seed"), 1.0)
-                             .otherwise(F.coalesce("best", F.lit(0.0)))).drop("best").checkpoint())
-    return names.filter(F.col("confidence") >= CONFIDENCE)
+    graph = values.select("name", "value").distinct().withColumn("seed", certain).checkpoint()
+    believed = graph.withColumn("belief", F.col("seed").cast("double"))
+    for step in range(STEPS):
+        if step:    # a value is doubted as much as all its other confident patterns leave open
+            doubts = graph.join(names.select("name", F.log(
+                1 - F.least("confidence", F.lit(0.99))).alias("doubt")), "name", "left")
+            of_value = doubts.groupBy("value").agg(F.sum("doubt").alias("doubts")).filter("doubts < 0")
+            others = F.coalesce("doubts", F.lit(0.0)) - F.coalesce("doubt", F.lit(0.0))
+            believed = doubts.join(of_value, "value", "left").select(
+                "name", F.when(F.col("seed"), 1.0).otherwise(1 - F.exp(others)).alias("belief"))
+        names = (believed.groupBy("name")
+                 .agg(F.avg("belief").alias("confidence"),
+                      F.count_if(F.col("belief") >= CONFIDENCE).alias("values"))
+                 .filter((F.col("values") >= LEAST_VALUES) & (F.col("confidence") >= CONFIDENCE))
+                 .drop("values").checkpoint())
+    return names
 
 
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

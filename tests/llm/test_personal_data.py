@@ -72,5 +72,21 @@ def test_names_are_learned(spark):
     assert sorted(spans) == sorted([(start, start + 40)] * 8 + [(12, 22)])
 
 
+def test_patterns_lead_to_further_patterns(spark):
+    horses, passes = [f"blue-horse-{i}" for i in range(20)], [f"X123456{i}" for i in range(4)]
+    texts = [f"secret = {i:040x}" for i in range(10**6, 10**6 + 180)]
+    texts += [f"secret = {h}" for h in horses]
+    texts += [f"passphrase = {v}" for v in horses + passes]             # no seed among them
+    texts += [f"My passport number {v}." for v in [*passes, "Y7654321"]]    # shares none with secret
+    other = [f"room number {i}{i}{i}{i}" for i in range(1, 9)] + ["room number X1234561"]
+    other += [f"horse: {h}" for h in horses[:2]] + [f"colour: shade{i}" for i in range(6)]
+    df = spark.createDataFrame(list(enumerate(texts + other)), "doc_id long, text string")
+    got = {r.key: [(texts + other)[r.key][s.start:s.end] for s in r.discovered]
+           for r in personal_data.find(df).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == [text.rstrip(".").split(" ")[-1]]
+    assert not any(got[len(texts) + i] for i in range(len(other)))
+
+
 def test_empty_table(spark):
     assert found(spark, []) == []
