@@ -4,8 +4,8 @@ Each of ``TABLES`` tables turns the unit vectors by its own pseudo-rotation (thr
 of random signs and a fast Hadamard transform) and files a vector under the signed axis
 nearest to it; a second rotation, of which only a few axes count, splits these buckets
 further, the more the larger the table is.  A query visits the ``PROBES`` buckets of each
-table that fit it best.  Distances to what it finds there are exact, on the vectors as
-they are given.
+table that fit it best; if it finds too few rows there, it visits all buckets of one table,
+which hold every row.  Distances to what it finds are exact, on the vectors as they are given.
 
 Buckets travel in cells of some 20,000 vectors, compared as matrices inside a task.  A cell
 that holds more is split, and its queries go to each part.  Equal vectors are one entry
@@ -92,11 +92,13 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return flat.reshape(len(vectors), -1) if len(vectors) else flat.reshape(0, 1)
 
 
-def usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """Key and vector of the rows that take part."""
+def usable(rows: DataFrame, key: str, vector: str, size: int | None = None) -> DataFrame:
+    """Key and vector of the rows that take part: of the given or the most frequent length."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     good = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector")).filter(
         F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+    if size is not None:
+        return good.filter(F.size("vector") == size)
     sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return good.filter(F.size("vector") == (sizes["n"] if sizes else 0))
 
@@ -142,10 +144,10 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 10, key: str = "ve
     entries = (usable(rows, key, vector).withColumn("n", first).filter(F.col("n") <= count + 1)
                .groupBy("vector").agg(F.array_sort(F.collect_set("key")).alias("keys"))
                .checkpoint())
-    asked = usable(queries, key, vector)
+    n, head = entries.count(), entries.first()
+    asked = usable(queries, key, vector, len(head["vector"]) if head else 0)
     sought = (asked.select("vector").distinct()
               .withColumn("query", F.monotonically_increasing_id()).checkpoint())
-    n, head = entries.count(), entries.first()
     shape = CrossPolytope(len(head["vector"]) if head else 1, n)
     cells = -(-n // CELL_ROWS) or 1
 
@@ -170,18 +172,29 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = 10, key: str = "ve
         "parts", F.coalesce("parts", F.lit(1)))
     filed = split(filed).withColumn("part", F.pmod(F.xxhash64("vector"), "parts")).select(
         "cell", "part", "bucket", "vector", "keys")
-    probes = (sought.select("query", "vector", F.explode(hashed(PROBES)("vector")).alias("bucket"))
-              .groupBy("query", cell(F.col("bucket")).alias("cell"))
-              .agg(F.first("vector").alias("vector"), F.collect_list("bucket").alias("buckets")))
-    visits = split(probes).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    found = (filed.groupBy("cell", "part").cogroup(visits.select(
-        "cell", "part", "query", "vector", "buckets").groupBy("cell", "part"))
-        .applyInArrow(compare(count + 1), "query bigint, keys array<bigint>, distance double"))
-
     # Nearest first; of equally near ones, the smaller keys.
     best = Window.partitionBy("query").orderBy("distance", "found")
-    listed = (found.distinct().select("query", "distance", F.explode("keys").alias("found"))
-              .withColumn("n", F.row_number().over(best)).filter(F.col("n") <= count + 1))
+
+    def visit(filed: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The nearest keys in the buckets that each query visits."""
+        probes = (buckets.groupBy("query", cell(F.col("bucket")).alias("cell"))
+                  .agg(F.first("vector").alias("vector"), F.collect_list("bucket").alias("buckets")))
+        visits = split(probes).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        found = (filed.groupBy("cell", "part").cogroup(visits.select(
+            "cell", "part", "query", "vector", "buckets").groupBy("cell", "part"))
+            .applyInArrow(compare(count + 1), "query bigint, keys array<bigint>, distance double"))
+        return (found.distinct().select("query", "distance", F.explode("keys").alias("found"))
+                .withColumn("n", F.row_number().over(best)).filter(F.col("n") <= count + 1))
+
+    listed = visit(filed, sought.select(
+        "query", "vector", F.explode(hashed(PROBES)("vector")).alias("bucket"))).checkpoint()
+    enough = listed.groupBy("query").count().filter(F.col("count") > count).select("query")
+    short = sought.join(enough, "query", "left_anti").checkpoint()
+    if not short.isEmpty():
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(per_table - 1)))
+        listed = listed.join(enough, "query", "left_semi").unionByName(visit(
+            filed.filter(F.col("bucket") < per_table),
+            short.select("query", "vector", everywhere.alias("bucket"))))
     own = Window.partitionBy("query_id").orderBy("distance", "found")
     return (asked.join(sought, "vector").select(F.col("key").alias("query_id"), "query")
             .join(listed, "query").filter("found <> query_id")

@@ -58,6 +58,20 @@ def test_copies_and_odd_vectors(spark, monkeypatch):
     assert [i for _, i, _ in found[100]] == list(range(10))
 
 
+def test_opposite_vectors_are_found_too(spark):
+    towards = RNG.normal(size=64)
+    rows = [(0, towards.tolist())] + [(i, (-towards * i + RNG.normal(size=64)).tolist()) for i in range(1, 5)]
+    got = search(spark, rows)[0]
+    assert [i for _, i, _ in got] == [i for _, i in brute(rows, 0)]
+
+
+def test_query_of_another_length(spark):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    queries = frame(spark, [(7, [1.0, 0.1, 0.0]), (8, [1.0, 0.1, 0.1]), (9, [1.0, 0.1])])
+    found = nearest_vectors.nearest(rows, queries).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [(9, 1, 1), (9, 2, 2)]
+
+
 def test_few_and_no_rows(spark):
     assert [i for _, i, _ in search(spark, [(0, [1.0, 0.0]), (5, [0.0, 1.0])])[0]] == [5]
     assert search(spark, []) == {}
