@@ -1,12 +1,13 @@
 """Licence notices in texts: an exact set-similarity join of text blocks and templates.
 
-A text is laid out in blocks of ``2 * HALF_BLOCK`` words that overlap by half, so each
-passage of up to ``HALF_BLOCK`` words lies whole in one of them.  A block matches a
-template if it holds at least ``CONTAINMENT`` of the template's distinct words.  Template
-words are ordered by their frequency in the whole corpus, rarest first.  A match must hold
-one of a template's first few words, which only few texts do (prefix filter); it must have
-enough template words at all (length filter), and enough must be left from the first one
-it has (positional filter).  What passes is compared exactly.
+A text is laid out in blocks that overlap by half.  Half a block is ``HALF_BLOCK`` words, or
+the next of its doubles that a longer template fits in, so each copy of a template lies
+whole in one block.  A block matches a template if it holds at least ``CONTAINMENT`` of the
+template's distinct words.  The words of templates and blocks are ordered by their frequency
+in the whole corpus, rarest first.  A match must hold one of a template's first few words,
+which only few texts do (prefix filter).  From that word on, the block must have as many
+template words left as a match needs (positional filter), and so as many at all (length
+filter).  What passes is compared exactly.
 
 Phrases that name a licence outright are found besides, word by word.
 
@@ -55,27 +56,56 @@ def words(text: Column | str) -> Column:
 
 
 def template_words(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
-    """One row per template: its label and distinct words."""
+    """One row per template: its label, distinct words and half the length of its blocks."""
     rows = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)],
                                  "template int, label string, notice string")
-    return rows.select("template", "label", F.array_distinct(words("notice")).alias("words"))
+    listed = rows.select("template", "label", words("notice").alias("words"))
+    doublings = F.ceil(F.log2(F.size("words") / F.lit(HALF_BLOCK)))
+    half = F.lit(HALF_BLOCK) * F.pow(F.lit(2), F.greatest(doublings, F.lit(0)))
+    return listed.select("template", "label", half.cast("int").alias("half"),
+                         F.array_distinct("words").alias("words"))
 
 
 def ordered_templates(texts: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
-    """Templates with their words in order of frequency in ``texts.words``, rarest first,
-    and ``needed``, the number of them that a match has."""
+    """Templates with their words, each as (n, word) with its frequency in ``texts.words``,
+    rarest first, and ``needed``, the number of them that a match has."""
     terms = templates.select(F.explode("words").alias("word")).distinct()
     # The templates are a fixed list of a few hundred words.
     counts = (texts.select(F.explode("words").alias("word")).join(F.broadcast(terms), "word")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    ranked = (templates.select("template", "label", F.explode("words").alias("word"))
+    ranked = (templates.select("template", "label", "half", F.explode("words").alias("word"))
               .join(F.broadcast(terms.join(counts, "word", "left").na.fill(0, ["n"])), "word"))
-    return (ranked.groupBy("template", "label")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "word"))),
-                             lambda x: x["word"]).alias("words"))
+    return (ranked.groupBy("template", "label", "half")
+            .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
             .withColumn("needed", F.ceil(F.size("words") * F.lit(containment)).cast("int")))
 
 
+def prefix() -> Column:
+    """The template words that a match must have one of."""
+    return F.slice("words", F.lit(1), F.size("words") - F.col("needed") + 1)
+
+
+def text_blocks(spots: DataFrame, templates: DataFrame) -> DataFrame:
+    """Blocks of texts with ``has``, their template words in the templates' order.
+
+    ``spots`` has one row per template word in a text: row, at, word.
+    """
+    terms = templates.select("half", F.explode("words").alias("term")).distinct()
+    number = F.floor(F.col("at") / F.col("half"))
+    return (spots.join(F.broadcast(terms), F.col("word") == F.col("term.word"))
+            .select("row", "half", F.explode(F.array(number - 1, number)).alias("block"), "term")
+            .filter("block >= 0").groupBy("row", "half", "block")
+            .agg(F.array_sort(F.collect_set("term")).alias("has")))
+
+
+def possible_matches(blocks: DataFrame, templates: DataFrame) -> DataFrame:
+    """Pairs of blocks and templates that pass the filters, once per shared prefix word."""
+    index = templates.select("*", F.explode(prefix()).alias("term"))
+    return (blocks.select("*", F.posexplode("has").alias("rank", "term"))
+            .join(F.broadcast(index), ["half", "term"])
+            .filter(F.size("has") - F.col("rank") >= F.col("needed")))
+
+
 def phrase_places(listed: Column, phrase: str) -> Column:
     """Where the phrase's words stand one after the other, as word numbers from 0."""
     parts = phrase.split()
@@ -100,9 +130,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                 containment).checkpoint()
     # Words that a matching block must have one of, and all words of the templates: a
     # few, as the templates are.
-    prefix = F.slice("words", F.lit(1), F.size("words") - F.col("needed") + 1)
-    rare, known = ([r[0] for r in ordered.select(F.explode(c)).distinct().collect()]
-                   for c in (prefix, F.col("words")))
+    rare, known = ([r[0] for r in ordered.select(F.explode(c)).select("col.word").distinct()
+                    .collect()] for c in (prefix(), F.col("words")))
 
     listed = F.col("words")
     places = F.filter(F.transform(listed, lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
@@ -117,18 +146,11 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .alias("phrases"),
         F.when(suspect, places).alias("places")).checkpoint()
 
-    spots = rows.select("row", F.explode("places").alias("p"))
-    number = F.floor(F.col("p.at") / HALF_BLOCK)
-    blocks = (spots.select("row", F.explode(F.array(number - 1, number)).alias("block"), "p.word")
-              .filter("block >= 0 or word is null")
-              .groupBy("row", "block").agg(F.collect_set("word").alias("has")))
-    index = ordered.select("*", F.posexplode(prefix).alias("rank", "word"))
-    pairs = (blocks.select("*", F.explode("has").alias("word")).join(F.broadcast(index), "word")
-             .filter((F.size("has") >= F.col("needed"))
-                     & (F.size("words") - F.col("rank") >= F.col("needed"))))
+    spots = rows.select("row", F.inline("places"))
     shared = F.size(F.array_intersect("has", "words"))
-    notices = (pairs.withColumn("shared", shared).filter("shared >= needed")
+    notices = (possible_matches(text_blocks(spots, ordered), ordered)
+               .withColumn("shared", shared).filter("shared >= needed")
                .groupBy("row").agg(F.collect_set(F.struct(
-                   "label", (F.col("block") * HALF_BLOCK).alias("first_word"),
+                   "label", (F.col("block") * F.col("half")).alias("first_word"),
                    (F.col("shared") / F.size("words")).alias("share"))).alias("notices")))
     return rows.join(notices, "row", "left").select("key", "n_words", "phrases", "notices")

@@ -3,6 +3,8 @@
 import math
 import re
 
+from pyspark.sql import functions as F
+
 from boardlens.llm import licences
 
 FILLER = "lorem ipsum dolor sit amet the of in under this work "
@@ -47,3 +49,33 @@ def test_every_block(spark):
 
 def test_empty_table(spark):
     assert scan(spark, []) == []
+
+
+def test_templates_longer_than_a_block(spark):
+    """A made-up licence of 600 different words, in full and without its second half."""
+    terms = [f"term{i}" for i in range(600)]
+    texts = [FILLER * 70 + " ".join(terms), FILLER + " ".join(terms[:300]), " ".join(terms[::-1])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.scan(df, templates=[("long", " ".join(terms)), ("short", "term7 term8")])
+    labels = {r.key: {n.label for n in r.notices or []} for r in found.collect()}
+    assert labels == {0: {"long", "short"}, 1: {"short"}, 2: {"long", "short"}}
+
+
+def test_positional_filter_drops_pairs_but_no_match(spark):
+    """Both blocks have a rare word of the template and words enough, but only the second
+    has enough of them from that word on."""
+    texts = spark.createDataFrame([(list("abbcdefcdefcdef"),)],
+                                  "words array<string>")
+    templates = spark.createDataFrame(
+        [(0, "x", 40, list("cdef")), (1, "y", 40, list("ab"))],
+        "template int, label string, half int, words array<string>")
+    ordered = licences.ordered_templates(texts, templates, 0.75)
+    spots = spark.createDataFrame([(row, i, w) for row, block in enumerate(["abd", "cde"])
+                                   for i, w in enumerate(block)], "row long, at int, word string")
+    blocks = licences.text_blocks(spots, ordered)
+    pairs = licences.possible_matches(blocks, ordered).filter("label = 'x'")
+    unfiltered = (blocks.select("row", F.explode("has").alias("term"))
+                  .join(ordered.filter("label = 'x'")
+                        .select(F.explode(licences.prefix()).alias("term")), "term"))
+    assert {r.row for r in unfiltered.collect()} == {0, 1}
+    assert {r.row for r in pairs.collect()} == {1}
