@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardlens.session import ensure_checkpoint_dir
@@ -67,43 +67,51 @@ def template_words(spark: SparkSession, templates: list[tuple[str, str]]) -> Dat
 
 
 def ordered_templates(texts: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
-    """Templates with their words, each as (n, word) with its frequency in ``texts.words``,
-    rarest first, and ``needed``, the number of them that a match has."""
+    """Templates with their words in order of frequency in ``texts.words``, rarest first.
+
+    ``ranks`` numbers the words by that order over all templates, and ``needed`` is the
+    number of words that a match has.
+    """
     terms = templates.select(F.explode("words").alias("word")).distinct()
     # The templates are a fixed list of a few hundred words.
     counts = (texts.select(F.explode("words").alias("word")).join(F.broadcast(terms), "word")
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    ranked = (templates.select("template", "label", "half", F.explode("words").alias("word"))
-              .join(F.broadcast(terms.join(counts, "word", "left").na.fill(0, ["n"])), "word"))
-    return (ranked.groupBy("template", "label", "half")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
+    order = Window.orderBy(F.coalesce("n", F.lit(0)), "word")
+    ranks = terms.join(counts, "word", "left").select("word", F.row_number().over(order).alias("rank"))
+    listed = F.array_sort(F.collect_list(F.struct("rank", "word")))
+    return (templates.select("template", "label", "half", F.explode("words").alias("word"))
+            .join(F.broadcast(ranks), "word").groupBy("template", "label", "half")
+            .agg(listed.alias("listed"))
+            .select("template", "label", "half", F.col("listed.rank").alias("ranks"),
+                    F.col("listed.word").alias("words"))
             .withColumn("needed", F.ceil(F.size("words") * F.lit(containment)).cast("int")))
 
 
-def prefix() -> Column:
+def prefix(words: str) -> Column:
     """The template words that a match must have one of."""
-    return F.slice("words", F.lit(1), F.size("words") - F.col("needed") + 1)
+    return F.slice(words, F.lit(1), F.size(words) - F.col("needed") + 1)
 
 
 def text_blocks(spots: DataFrame, templates: DataFrame) -> DataFrame:
-    """Blocks of texts with ``has``, their template words in the templates' order.
+    """Blocks of texts with ``has``, the ranks of their template words, rarest first.
 
     ``spots`` has one row per template word in a text: row, at, word.
     """
-    terms = templates.select("half", F.explode("words").alias("term")).distinct()
+    terms = templates.select("half", F.inline(F.arrays_zip(
+        F.col("ranks").alias("rank"), F.col("words").alias("word")))).distinct()
     number = F.floor(F.col("at") / F.col("half"))
-    return (spots.join(F.broadcast(terms), F.col("word") == F.col("term.word"))
-            .select("row", "half", F.explode(F.array(number - 1, number)).alias("block"), "term")
+    return (spots.join(F.broadcast(terms), "word")
+            .select("row", "half", F.explode(F.array(number - 1, number)).alias("block"), "rank")
             .filter("block >= 0").groupBy("row", "half", "block")
-            .agg(F.array_sort(F.collect_set("term")).alias("has")))
+            .agg(F.sort_array(F.collect_set("rank")).alias("has")))
 
 
 def possible_matches(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     """Pairs of blocks and templates that pass the filters, once per shared prefix word."""
-    index = templates.select("*", F.explode(prefix()).alias("term"))
-    return (blocks.select("*", F.posexplode("has").alias("rank", "term"))
-            .join(F.broadcast(index), ["half", "term"])
-            .filter(F.size("has") - F.col("rank") >= F.col("needed")))
+    index = templates.select("*", F.explode(prefix("ranks")).alias("rank"))
+    return (blocks.select("*", F.posexplode("has").alias("before", "rank"))
+            .join(F.broadcast(index), ["half", "rank"])
+            .filter(F.size("has") - F.col("before") >= F.col("needed")))
 
 
 def phrase_places(listed: Column, phrase: str) -> Column:
@@ -130,8 +138,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                 containment).checkpoint()
     # Words that a matching block must have one of, and all words of the templates: a
     # few, as the templates are.
-    rare, known = ([r[0] for r in ordered.select(F.explode(c)).select("col.word").distinct()
-                    .collect()] for c in (prefix(), F.col("words")))
+    rare, known = ([r[0] for r in ordered.select(F.explode(c)).distinct().collect()]
+                   for c in (prefix("words"), F.col("words")))
 
     listed = F.col("words")
     places = F.filter(F.transform(listed, lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
@@ -147,7 +155,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.when(suspect, places).alias("places")).checkpoint()
 
     spots = rows.select("row", F.inline("places"))
-    shared = F.size(F.array_intersect("has", "words"))
+    shared = F.size(F.array_intersect("has", "ranks"))
     notices = (possible_matches(text_blocks(spots, ordered), ordered)
                .withColumn("shared", shared).filter("shared >= needed")
                .groupBy("row").agg(F.collect_set(F.struct(

@@ -74,8 +74,8 @@ def test_positional_filter_drops_pairs_but_no_match(spark):
                                    for i, w in enumerate(block)], "row long, at int, word string")
     blocks = licences.text_blocks(spots, ordered)
     pairs = licences.possible_matches(blocks, ordered).filter("label = 'x'")
-    unfiltered = (blocks.select("row", F.explode("has").alias("term"))
+    unfiltered = (blocks.select("row", F.explode("has").alias("rank"))
                   .join(ordered.filter("label = 'x'")
-                        .select(F.explode(licences.prefix()).alias("term")), "term"))
+                        .select(F.explode(licences.prefix("ranks")).alias("rank")), "rank"))
     assert {r.row for r in unfiltered.collect()} == {0, 1}
     assert {r.row for r in pairs.collect()} == {1}
