@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boardlens.functions import dates
 from boardlens.operators import lifecycle as lc
-from boardlens.operators import reports, service_levels, working_days
+from boardlens.operators import reports, service_levels, working_days, workload
 from boardlens.plans.lifecycle import HISTORY_CTE
 from boardlens.session import scratch_path
 from boardlens.sources.board import read_board
@@ -52,6 +52,33 @@ SELECT d.task_id, CAST(coalesce(c.n, 0) AS BIGINT) AS cycle_working_days,
 FROM done d LEFT JOIN counted c ON c.task_id = d.task_id AND c.kind = 'cycle'
 LEFT JOIN counted l ON l.task_id = d.task_id AND l.kind = 'delay'"""
 
+COMPLETION_CURVE_SQL = "WITH " + HISTORY_CTE + """,
+spans AS (
+    SELECT project_id, finished_at IS NOT NULL AS done,
+           date_sub('day', started_at, coalesce(finished_at, (SELECT max(changed_at) FROM transitions))) AS days
+    FROM tasks JOIN milestones USING (task_id)
+),
+counted AS (
+    SELECT p.project_id, p.days, count(*) AS at_risk, count(*) FILTER (WHERE s.done AND s.days = p.days) AS finished
+    FROM (SELECT DISTINCT project_id, days FROM spans WHERE done) p
+    JOIN spans s ON s.project_id = p.project_id AND s.days >= p.days GROUP BY ALL
+)
+SELECT *, 1 - product(1 - finished / at_risk) OVER (PARTITION BY project_id ORDER BY days) AS finished_share
+FROM counted"""
+
+PARALLEL_WORK_SQL = _COMPLETED_CTE + """,
+moved AS (SELECT task_id, assignee_id, m.started_at, m.finished_at FROM tasks JOIN milestones m USING (task_id)),
+counted AS (
+    SELECT d.task_id, any_value(d.is_late) AS is_late, any_value(d.cycle_days) AS cycle_days,
+           count(o.task_id) AS parallel_tasks
+    FROM done d LEFT JOIN moved o ON o.assignee_id = d.stored_assignee AND o.task_id <> d.task_id
+        AND o.started_at <= d.started_at AND (o.finished_at > d.started_at OR o.finished_at IS NULL)
+    WHERE d.stored_assignee IS NOT NULL GROUP BY d.task_id
+)
+SELECT parallel_tasks, count(*) AS tasks, CAST(sum(is_late) AS BIGINT) AS late_tasks, avg(is_late) AS late_rate,
+       avg(cycle_days) AS avg_cycle_days
+FROM counted GROUP BY parallel_tasks"""
+
 
 def completed_as_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed tasks with their project and assignee as stored, NULL if unassigned."""
@@ -88,3 +115,25 @@ def service_level_trend(spark: SparkSession, base_dir: str, summaries_dir: str |
     path = summaries_dir or scratch_path(spark, "service_levels")
     service_levels.daily_summaries(completed_as_stored(spark, base_dir)).write.mode("overwrite").parquet(path)
     return service_levels.monthly_levels(spark.read.parquet(path))
+
+
+def moved_tasks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every task that ever moved, with its start and finish."""
+    b = read_board(spark, base_dir)
+    return b.tasks.join(lc.task_milestones(b.transitions, b.board_columns), "task_id")
+
+
+def completion_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely a project's task is finished within so many days of its start."""
+    end = read_board(spark, base_dir).transitions.agg(F.max("changed_at")).scalar()
+    return workload.completion_curve(moved_tasks(spark, base_dir), end)
+
+
+def parallel_work_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether completed tasks are late or slow more often beside other tasks under way."""
+    moved = moved_tasks(spark, base_dir).filter("assignee_id is not null").select(
+        "assignee_id", "started_at", "finished_at", "due_date")
+    done = workload.with_parallel_tasks(moved).filter("finished_at is not null and due_date is not null")
+    return workload.parallel_work(done.select(
+        "parallel_tasks", dates.finished_late("finished_at", "due_date").alias("is_late"),
+        dates.whole_days("started_at", "finished_at").alias("cycle_days")))

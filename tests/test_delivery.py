@@ -15,7 +15,10 @@ from tests.conftest import assert_same_rows
 
 @pytest.mark.parametrize("job,sql", [
     (delivery.delay_subtotals, delivery.DELAY_SUBTOTALS_SQL),
-    (delivery.working_day_times, delivery.WORKING_DAY_TIMES_SQL)], ids=["subtotals", "working days"])
+    (delivery.working_day_times, delivery.WORKING_DAY_TIMES_SQL),
+    (delivery.completion_curve, delivery.COMPLETION_CURVE_SQL),
+    (delivery.parallel_work_report, delivery.PARALLEL_WORK_SQL)],
+    ids=["subtotals", "working days", "completion", "parallel work"])
 def test_matches_sql(spark, small_dir, odd_dir, job, sql):
     for base in (small_dir, odd_dir):
         assert_same_rows(job(spark, base), sql, base)
