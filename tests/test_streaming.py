@@ -142,6 +142,15 @@ def test_registered_stream_jobs_equal_batch(spark, odd_dir):
           .drop("last_changed_at"))
 
 
+def test_backlog_of_small_files_takes_one_batch(spark, small_dir, tmp_path):
+    for name in ("tasks", "board_columns", "transitions"):
+        read_table(spark, small_dir, name).repartition(4).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job, table in ((milestones.stream_task_milestones, "milestones"),
+                       (milestones.stream_assignee_live_stats, "assignee_stats")):
+        assert not job(spark, str(tmp_path), str(tmp_path / table)).isEmpty()
+        assert keyed_log.last_batch(spark, str(tmp_path / table / table)) == 0
+
+
 def test_history_refresh_in_steps_equals_rebuild(spark, small_dir):
     work = tempfile.mkdtemp(prefix="history-")
     src = f"{work}/moves"
