@@ -1,6 +1,6 @@
 """Alerts for tasks that stand too long in one board column, kept current as moves stream in.
 
-A stream keyed by task remembers the task's moves.  Whenever these change it hands over the stays
+A stream keyed by buckets of tasks remembers their moves.  Whenever these change it hands over the stays
 in watched columns that last or lasted too long, and takes back those that no longer do, so a move
 that arrives late, however late, adds, ends, shifts or withdraws an alert.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from boardlens.plans.reports import STAYS_CTE
 from boardlens.session import ensure_checkpoint_dir, scratch_path
 from boardlens.sources.board import read_table, table_path
 from boardlens.streaming import keyed_log
+from boardlens.streaming.live_stats import with_bucket
 from boardlens.streaming.milestones import _run, read_move_stream
 
 LIMIT = dt.timedelta(days=14)
@@ -46,36 +48,43 @@ _STAYS = T.StructType([T.StructField(c, T.LongType()) for c in ("task_id", "ente
 _CLOCK = T.StructType([T.StructField(c, T.LongType()) for c in ("batch", "latest")])
 
 
-def long_stays(moves: set[tuple[int, int, bool]], limit: int) -> dict[int, tuple[int, int | None]]:
-    """Column and end of each watched stay over ``limit`` or without an end, by its start.
+def long_stays(moves: np.ndarray, limit: int) -> dict[tuple[int, int], tuple[int, int | None]]:
+    """Column and end of each watched stay over ``limit`` or without an end, by task and start.
 
-    Moves are a time, a column and whether it is watched.  A move into the column that the task
-    is in changes nothing.
+    Moves are a task, a time, a column and whether it is watched, in this order and without
+    repeats.  A move into the column that the task is in changes nothing.
     """
-    entries = []
-    for at, column, watched in sorted(moves):
-        if not entries or entries[-1][1] != column:
-            entries.append((at, column, watched))
-    ends = [at for at, _, _ in entries[1:]] + [None]
-    return {at: (column, end) for (at, column, watched), end in zip(entries, ends)
-            if watched and (end is None or end - at > limit)}
+    task, at, column, watched = moves[:, (np.diff(moves[[0, 2]], prepend=-1) != 0).any(axis=0)
+                                      | (np.arange(moves.shape[1]) == 0)]
+    ends = np.append(task[1:] == task[:-1], False)[:len(task)]
+    left = np.append(at[1:], 0)[:len(task)]
+    long = (watched == 1) & (~ends | (left - at > limit))
+    return {(t, a): (c, end if ended else None) for t, a, c, end, ended in zip(
+        *(v[long].tolist() for v in (task, at, column, left, ends)))}
 
 
 def tracker(limit: int):
-    """The stateful function that turns a task's new moves into changed stays."""
+    """The stateful function that turns a bucket's new moves into changed stays."""
     def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = set(zip(*state.get)) if state.exists else set()
-        new = {(int(at), int(column), bool(watched)) for batch in batches for at, column, watched in zip(
-            batch["at"], batch["column_id"], batch["watched"])} - known
-        if not new:
+        known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(4, -1)
+        new = pd.concat(batches)[["task_id", "at", "column_id", "watched"]].to_numpy(np.int64).T
+        moved = np.isin(known[0], new[0])
+        old, others = known[:, moved], known[:, ~moved]
+        moves = np.concatenate([old, new], axis=1)
+        fresh = np.repeat([False, True], [old.shape[1], new.shape[1]])
+        order = np.lexsort((fresh, *moves[::-1]))
+        moves, fresh = moves[:, order], fresh[order]
+        first = np.append(True, (np.diff(moves) != 0).any(axis=0))
+        moves, fresh = moves[:, first], fresh[first]
+        if not fresh.any():
             return
-        before, after = long_stays(known, limit), long_stays(known | new, limit)
-        state.update(tuple(map(list, zip(*sorted(known | new)))))
-        latest = max(at for at, _, _ in new)
-        rows = [(key[0], at, *stay, False, latest) for at, stay in after.items() if before.get(at) != stay]
-        rows += [(key[0], at, *stay, True, latest) for at, stay in before.items() if at not in after]
+        before, after = long_stays(moves[:, ~fresh], limit), long_stays(moves, limit)
+        state.update((np.concatenate([others, moves], axis=1).tobytes(),))
+        latest = int(moves[1, fresh].max())
+        rows = [(*at, *stay, False, latest) for at, stay in after.items() if before.get(at) != stay]
+        rows += [(*at, *stay, True, latest) for at, stay in before.items() if at not in after]
         # Every new move counts for the log's latest time, whatever it changes.
-        yield pd.DataFrame(rows or [(key[0], None, None, None, None, latest)], dtype=object,
+        yield pd.DataFrame(rows or [(None, None, None, None, None, latest)], dtype=object,
                            columns=[*_STAYS.names, "latest"])
     return track
 
@@ -86,16 +95,17 @@ def changed_stays(moves: DataFrame, board_columns: DataFrame, limit: dt.timedelt
         lc.terminal_columns(board_columns).select("column_id"), "column_id", "left_anti").select(
             F.col("column_id").alias("to_column_id"), F.lit(True).alias("watched")))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return moves.join(watched, "to_column_id", "left").select(
+    known = moves.join(watched, "to_column_id", "left").select(
         "task_id", dates.micros_between(epoch, "changed_at").alias("at"), F.col("to_column_id").alias("column_id"),
-        F.coalesce("watched", F.lit(False)).alias("watched")).groupBy("task_id").applyInPandasWithState(
+        F.coalesce("watched", F.lit(False)).alias("watched")).dropna()
+    return with_bucket(known).groupBy("bucket").applyInPandasWithState(
             tracker(limit // dt.timedelta(microseconds=1)), T.StructType([*_STAYS, T.StructField("latest", T.LongType())]),
-            "at array<bigint>, columns array<bigint>, watched array<boolean>", "update",
+            "moves binary", "update",
             GroupStateTimeout.NoTimeout)
 
 
 def start_alert_stream(spark: SparkSession, moves_path: str, board_columns: DataFrame, tasks: DataFrame,
-                       out_dir: str, limit: dt.timedelta = LIMIT, files_per_batch: int = 1,
+                       out_dir: str, limit: dt.timedelta = LIMIT, files_per_batch: int | None = 1,
                        available_now: bool = True, timeout_s: float | None = None):
     """Keeps the alerts in ``out_dir`` current; a restart on the same folder goes on where it was."""
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -132,5 +142,5 @@ def stalled_task_alerts(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_path(spark, "stalled_tasks")
     ensure_checkpoint_dir(spark)
     start_alert_stream(spark, table_path(base_dir, "transitions"), read_table(spark, base_dir, "board_columns"),
-                       read_table(spark, base_dir, "tasks"), out_dir, limit)
+                       read_table(spark, base_dir, "tasks"), out_dir, limit, files_per_batch=None)
     return stored_alerts(spark, out_dir, limit)
