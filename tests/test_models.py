@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boardlens.ml.forest import ForestParams, fit_calibrated
+from boardlens.ml import forest as forests
+from boardlens.ml.forest import ForestParams, fit_calibrated, fit_forest
 from boardlens.ml.regressor import RegressorParams, fit_effort_regressor
 from boardlens.operators import lifecycle as lc
 from boardlens.operators import metrics
@@ -232,3 +234,36 @@ def test_regressor_shards_follow_the_rows(spark, small_dir):
         F.avg(F.abs(F.col("cycle_days") - F.col("effort_days"))),
         F.avg(F.abs(F.col("cycle_days") - F.lit(mean)))).first()
     assert r[0] < r[1]
+
+
+def test_grown_out_tree_knows_its_rows():
+    """Rows that differ get pure leaves, and rows with an unnamed slot the same ones in the short form."""
+    n, rng = 600, np.random.default_rng(3)
+    x = np.zeros((forests.SLOT + 1, n), np.float32)
+    x[2], x[-1] = np.tile(np.arange(30), n // 30), np.repeat(np.arange(n // 30), 30)
+    late = rng.integers(2, size=n)
+    edges = [forests.bin_edges(v, 32) for v in x[:-1]]
+    codes = np.array([np.searchsorted(e, v) for e, v in zip(edges, x)], np.uint8)
+    feature, threshold, child, position, gain = forests.grow_tree(
+        codes, x[-1].astype(int), late, np.ones(n), edges, 0.3, ForestParams(max_depth=600),
+        np.random.default_rng(5))
+    drawn = np.unique(np.random.default_rng(5).integers(n, size=n))
+    rows = np.ascontiguousarray(x.T)
+    assert (forests.leaf_values(rows, feature, threshold, child, 0)[drawn] == late[drawn]).all()
+    assert gain.sum() == pytest.approx(1) and 2 in position and position.max() >= forests.SLOT
+    rows[::2, -1] = 99
+    nodes = forests.scoring_nodes(feature, threshold, child)
+    assert (forests.late_probability([nodes], rows) == forests.leaf_values(rows, feature, threshold, child, 0)).all()
+
+
+def test_forest_of_a_large_table_uses_all_parts(spark, small_dir):
+    """Each tree sees a part of the rows, the forest all of them, however the input is partitioned."""
+    train = models.prepare_extended(spark, small_dir).train
+    params = ForestParams(num_trees=6, shard_rows=train.count() // 3 + 1)
+    one, two = (fit_forest(train.repartition(n), params).trees.orderBy("tree").collect() for n in (1, 5))
+    assert one == two and [r.tree for r in one] == list(range(6))
+    rare = train.withColumn("slot", F.col("task_id").cast("int") % 1000)
+    named = {p for r in fit_forest(rare, params).trees.collect() for p in r.position if p >= forests.SLOT}
+    parts = {r[0] for r in rare.filter(F.col("slot").isin([p - forests.SLOT for p in named])).select(
+        F.pmod(F.xxhash64(F.lit(params.seed), "task_id"), F.lit(3))).distinct().collect()}
+    assert parts == {0, 1, 2}
