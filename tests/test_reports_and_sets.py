@@ -1,7 +1,9 @@
 """Reports, training sets and encodings against their SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from boardlens.operators import encoding
 from boardlens.plans import reports as rjobs
 from boardlens.plans import training_sets as tjobs
 from tests.conftest import assert_same_rows
@@ -46,3 +48,14 @@ CASES = [
 def test_matches_sql(spark, small_dir, odd_dir, name, job, sql):
     for base in (small_dir, odd_dir):
         assert_same_rows(job(spark, base), sql, base)
+
+
+def test_terms_are_counted_in_parts_that_follow_the_documents(spark, monkeypatch):
+    """More documents make more parts, not larger ones, and each document keeps all its terms."""
+    monkeypatch.setattr(encoding, "PART_DOCS", 10)
+    docs = spark.range(600).selectExpr("id AS task_id", "concat('word w', id % 7, ' word') AS text")
+    counts = encoding.term_counts(docs, 600)
+    assert counts.rdd.getNumPartitions() >= 60
+    assert {(r.n, r.c) for r in counts.groupBy("task_id").agg(
+        F.count("*").alias("n"), F.sum("c").alias("c")).collect()} == {(2, 3)}
+    assert encoding.tfidf_vectors(docs, encoding.tfidf_vocabulary(docs)).count() == 1200
