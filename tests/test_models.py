@@ -267,3 +267,19 @@ def test_forest_of_a_large_table_uses_all_parts(spark, small_dir):
     parts = {r[0] for r in rare.filter(F.col("slot").isin([p - forests.SLOT for p in named])).select(
         F.pmod(F.xxhash64(F.lit(params.seed), "task_id"), F.lit(3))).distinct().collect()}
     assert parts == {0, 1, 2}
+
+
+def test_calibration_scores_rows_by_the_forest_without_them(spark, small_dir):
+    """Each row is scored once, not by every fold's forest, also where rows of many batches are joined."""
+    prep = models.prepare_extended(spark, small_dir)
+    fitted = forests.fit_forests(prep.train, [0, 1], ForestParams(num_trees=4, max_depth=6))
+    rows = prep.train.withColumn("fold", F.pmod("fold", F.lit(2)))
+    both = forests.probabilities(spark, fitted)[F.col("fold")]
+    own = forests.held_out_probability(spark, fitted)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        scored = rows.select(both.alias("a"), own.alias("b")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(scored) == prep.train.count() and all(r.a == r.b for r in scored)
+    assert len({r.a for r in scored}) > 1
