@@ -11,10 +11,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from boardlens.ml import forest as forests
+from boardlens.ml import regressor
 from boardlens.ml.forest import ForestParams, fit_calibrated, fit_forest
 from boardlens.ml.regressor import RegressorParams, fit_effort_regressor
 from boardlens.operators import lifecycle as lc
@@ -283,3 +285,13 @@ def test_calibration_scores_rows_by_the_forest_without_them(spark, small_dir):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(scored) == prep.train.count() and all(r.a == r.b for r in scored)
     assert len({r.a for r in scored}) > 1
+
+
+def test_regressor_averages_parts_by_their_rows():
+    """A stretch of weights is averaged in a task; one part has three times the rows of the other."""
+    rows = [{"stretch": 2, "n": n, "loss": v, "steps": 4.0, "numbers": np.full(3, v, np.float32).tobytes()}
+            for n, v in ((1, 1.0), (3, 5.0))]
+    batches = [pa.RecordBatch.from_pylist([r], regressor._RESULT_SCHEMA) for r in rows]
+    mean = next(regressor._average(iter(batches))).to_pylist()[0]
+    assert (mean["stretch"], mean["n"], mean["loss"], mean["steps"]) == (2, 4, 4.0, 4.0)
+    assert (np.frombuffer(mean["numbers"], np.float32) == 4).all()
