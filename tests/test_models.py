@@ -295,3 +295,29 @@ def test_regressor_averages_parts_by_their_rows():
     mean = next(regressor._average(iter(batches))).to_pylist()[0]
     assert (mean["stretch"], mean["n"], mean["loss"], mean["steps"]) == (2, 4, 4.0, 4.0)
     assert (np.frombuffer(mean["numbers"], np.float32) == 4).all()
+
+
+def test_rows_reach_the_trees_packed(spark, small_dir):
+    """Each row is sent to many tasks, so thousands travel as one; none is lost or changed."""
+    train = models.prepare_extended(spark, small_dir).train
+    names = list(forests.ROW_TYPE.names)
+    rows = train.select(*names).withColumn("part", F.pmod("task_id", F.lit(2)).cast("int"))
+    packed = rows.coalesce(1).mapInArrow(forests.packed_rows, "part int, rows binary").collect()
+    assert len(packed) == 2
+    got = [(p.part, *r) for p in packed for r in np.frombuffer(p.rows, forests.ROW_TYPE).tolist()]
+    want = [(r.part, *(np.float32(r[c]) if c in forests.BASE_FEATURES else r[c] for c in names))
+            for r in rows.collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_cuts_from_counts_are_those_of_the_rows():
+    """Values are sorted once for all folds; rows outside a fold may lack some of them."""
+    rng = np.random.default_rng(1)
+    for top in (5, 400):
+        rows = rng.integers(top, size=3000) ** 2 / np.float32(7)
+        values, place = np.unique(rows, return_inverse=True)
+        kept = (rng.random(3000) < 0.7) & (place != 2)
+        counts = np.bincount(place[kept], minlength=len(values))
+        by_rows = np.sort(rows[kept])[np.arange(1, 32) * kept.sum() // 32]
+        assert (forests.bin_edges(values, 32, counts) == forests.bin_edges(rows[kept], 32)).all()
+        assert top == 5 or (forests.bin_edges(values, 32, counts) == np.unique(by_rows)).all()
