@@ -8,7 +8,9 @@ brute-force counts of what the scoring jobs must return.
 from __future__ import annotations
 
 import math
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -321,3 +323,22 @@ def test_cuts_from_counts_are_those_of_the_rows():
         by_rows = np.sort(rows[kept])[np.arange(1, 32) * kept.sum() // 32]
         assert (forests.bin_edges(values, 32, counts) == forests.bin_edges(rows[kept], 32)).all()
         assert top == 5 or (forests.bin_edges(values, 32, counts) == np.unique(by_rows)).all()
+
+
+def test_both_extended_models_are_fitted_side_by_side(spark, monkeypatch):
+    """Each fit waits until the other has begun."""
+    meet = threading.Barrier(2, timeout=60)
+    monkeypatch.setattr(models, "fit_calibrated", lambda *_: meet.wait() * 0 + 1)
+    monkeypatch.setattr(models, "fit_effort_regressor", lambda *_: meet.wait() * 0 + 2)
+    prep = models.ExtendedTraining(spark.createDataFrame([("train",)], "split string"), None, 3, 2)
+    bundle = models.fit_extended(spark, prep)
+    assert (bundle.classifier, bundle.regressor, bundle.n_slots) == (1, 2, 3)
+
+
+def test_different_models_are_fitted_at_once(spark, small_dir):
+    """A fit holds up only others of the same model."""
+    meet = threading.Barrier(2, timeout=60)
+    with ThreadPoolExecutor(2) as pool:
+        fits = [pool.submit(models._fitted, spark, small_dir, name, (), lambda: meet.wait() >= 0)
+                for name in ("one", "other")]
+        assert all(f.result() for f in fits)
