@@ -273,6 +273,15 @@ def test_forest_of_a_large_table_uses_all_parts(spark, small_dir):
     assert parts == {0, 1, 2}
 
 
+def test_forests_of_several_jobs_are_those_of_one(spark, small_dir):
+    """Shorter jobs let others run between them; every tree is still there once and the same."""
+    train = models.prepare_extended(spark, small_dir).train
+    params = ForestParams(num_trees=11, max_depth=5, tasks=7)
+    one, several = ([r for f in forests.fit_forests(train, [0, 1], params, n) for r in f.trees.orderBy("tree").collect()]
+                    for n in (None, 3))
+    assert one == several and [r.tree for r in one] == [*range(11)] * 2
+
+
 def test_calibration_scores_rows_by_the_forest_without_them(spark, small_dir):
     """Each row is scored once, not by every fold's forest, also where rows of many batches are joined."""
     prep = models.prepare_extended(spark, small_dir)
